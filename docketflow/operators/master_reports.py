@@ -20,7 +20,7 @@ def _as_date(d) -> Column:
 
 
 def amount_profile(df: DataFrame, amount: Column, group: Column, positive_only: bool,
-                   with_total: bool = False) -> DataFrame:
+                   total: Column | None = None) -> DataFrame:
     """Per group: rows, mean and exact median of amounts (> 0 only, or all non-NULL
     amounts), and counts of NULL, positive and zero amounts; optionally the exact total."""
     a = amount
@@ -31,9 +31,9 @@ def amount_profile(df: DataFrame, amount: Column, group: Column, positive_only:
             F.count_if(a.isNull()).alias("amount_na_count"),
             F.count_if(a > 0).alias("amount_gt0_count"),
             F.count_if(a == 0).alias("amount_eq0_count")]
-    if with_total:
-        aggs.append(F.coalesce(F.sum(a), F.lit(0)).cast("decimal(18,2)").alias("total_amount"))
-    return df.groupBy(group.alias("year")).agg(*aggs)
+    if total is not None:
+        aggs.append(F.coalesce(F.sum(total), F.lit(0)).cast("decimal(18,2)").alias("total_amount"))
+    return df.groupBy(group.cast("int").alias("year")).agg(*aggs)
 
 
 def master_amount_double(col: str = "amount") -> Column:
@@ -63,13 +63,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return out.select((F.col("_off") + F.col("_local") + 1).alias(name), *df.columns)
 
 
-NEWEST_FIRST = [F.col("filed_date").desc_nulls_last(), F.col("case_number").asc_nulls_last()]
+def newest_first() -> list[Column]:
+    """Report order: filing date descending (NULL last), then case number."""
+    return [F.col("filed_date").desc_nulls_last(), F.col("case_number").asc_nulls_last()]
 
 
 def recent_filings(master: DataFrame, as_of, days: int = 28) -> DataFrame:
     """Filings from the last ``days`` days (as_of minus days or later), newest first."""
     rows = master.filter(F.col("filed_date") >= F.date_sub(_as_date(as_of), days))
-    return with_position(rows.select(*MASTER_REPORT_COLUMNS), NEWEST_FIRST)
+    return with_position(rows.select(*MASTER_REPORT_COLUMNS), newest_first())
 
 
 def older_filings(master: DataFrame, as_of, recent_days: int = 28, horizon_days: int = 189) -> DataFrame:
@@ -77,13 +79,13 @@ def older_filings(master: DataFrame, as_of, recent_days: int = 28, horizon_days:
     d = _as_date(as_of)
     rows = master.filter((F.col("filed_date") > F.date_sub(d, horizon_days))
                          & (F.col("filed_date") < F.date_sub(d, recent_days)))
-    return with_position(rows.select(*MASTER_REPORT_COLUMNS), NEWEST_FIRST)
+    return with_position(rows.select(*MASTER_REPORT_COLUMNS), newest_first())
 
 
 def latest_filings(master: DataFrame, n: int = 44999) -> DataFrame:
     """The ``n`` newest filings with their position (a top-k; only n rows are kept)."""
-    top = master.select("case_number", "filed_date").orderBy(*NEWEST_FIRST).limit(n)
-    w = Window.orderBy(*NEWEST_FIRST)
+    top = master.select("case_number", "filed_date").orderBy(*newest_first()).limit(n)
+    w = Window.orderBy(*newest_first())
     return top.select(F.row_number().over(w).cast("long").alias("position"), "case_number", "filed_date")
 
 

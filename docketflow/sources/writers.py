@@ -45,3 +45,17 @@ def write_feature_collections(features: DataFrame, path: str, group_col: str = "
           .select(group_col, "value")
           .write.mode("errorifexists").partitionBy(group_col).text(path))
     return path
+
+
+def publish(df: DataFrame, name: str, fmt: str = "csv") -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, write it as a published
+    output under ``<shared root>/published/<name>/<run>``, and return the checkpointed
+    frame (so callers reuse the computed rows)."""
+    from docketflow.session import cut_lineage, new_output_dir
+    done = cut_lineage(df)
+    path = new_output_dir(df.sparkSession, f"published/{name}")
+    if fmt == "csv":
+        write_csv(done, path)
+    else:
+        write_parquet(done, path)
+    return done
