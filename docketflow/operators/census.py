@@ -22,8 +22,7 @@ def survey_estimates_wide(estimates: DataFrame, variables: list[str] | None = No
     """One row per (level, id, year), one column per variable.  Negative codes and NULL
     are missing; rows loaded twice agree, so any copy serves."""
     variables = variables or SURVEY_VARIABLES
-    return (estimates.filter(F.col("variable").isin(*variables))
-                     .groupBy("level", "id", "year")
+    return (estimates.groupBy("level", "id", "year")
                      .pivot("variable", variables)
                      .agg(F.max(positive_or_null(F.col("estimate")))))
 

@@ -46,10 +46,11 @@ def append_placeholders(ledger: DataFrame, placeholders: DataFrame, path_prefix:
 
 def quarantine_report_files(ledger: DataFrame) -> DataFrame:
     """Per file path, accept or reject by its latest ledger record (an 'unreadable'
-    record wins a tie on logged_at); rejected files carry the recorded error."""
+    record wins a tie on logged_at; then the later report date); rejected files carry
+    the recorded error."""
     latest = ledger.groupBy("path").agg(F.max_by(
         F.struct("report_date", "status", "error"),
-        F.struct("logged_at", (F.col("status") == "unreadable").alias("u"))).alias("_l"))
+        F.struct("logged_at", (F.col("status") == "unreadable").alias("u"), "report_date", "error")).alias("_l"))
     rejected = F.col("_l.status") == "unreadable"
     return latest.select("path", F.col("_l.report_date").alias("report_date"),
                          (~rejected).alias("accepted"),
