@@ -53,7 +53,8 @@ def _plain_sum(x: str) -> Column:
     return F.when(F.count(F.col(x)) == F.count(F.lit(1)), F.sum(F.col(x)))
 
 
-def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True) -> DataFrame:
+def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True,
+                target: list[str] | None = None) -> DataFrame:
     """Carry tract estimates onto target areas by area share.
 
     ``weights`` holds (tract_id, target_id, weight) pieces of positive area.  Counts are
@@ -62,8 +63,9 @@ def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True)
     Asian share follow the published layers (Asian population over 100, and an
     unweighted Asian count); otherwise they use the weighted burden and Asian counts.
     """
+    target = target or ["target_id"]
     pieces = weights.join(tract_wide.withColumnRenamed("id", "tract_id"), "tract_id")
-    sums = pieces.groupBy("target_id").agg(
+    sums = pieces.groupBy(*target).agg(
         _weighted_sum("tot_pop").alias("s_pop"), _weighted_sum("rohh").alias("s_rohh"),
         _weighted_sum("pop_bp").alias("s_pop_bp"), _weighted_sum("bp_u18").alias("s_bp_u18"),
         _weighted_sum("pop_u18").alias("s_pop_u18"), _weighted_sum("thh").alias("s_thh"),
@@ -82,7 +84,7 @@ def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True)
         rb = ratio(c("s_rcb1") + c("s_rcb2") + c("s_rcb3") + c("s_rcb4") + c("s_rcb5"), c("s_rohh"))
         pca = ratio(c("s_as"), c("s_pop"))
     return sums.select(
-        "target_id", c("s_pop").alias("pop"), ratio(c("s_pop_bp"), c("s_pop")).alias("pvr"),
+        *target, c("s_pop").alias("pop"), ratio(c("s_pop_bp"), c("s_pop")).alias("pvr"),
         ratio(c("s_bp_u18"), c("s_pop_u18")).alias("cpr"), ratio(c("s_rohh"), c("s_thh")).alias("prh"),
         c("s_rohh").alias("rhh"), "mgr", "mpv", "mhi", rb.alias("rb"), pca.alias("pca"),
         ratio(c("s_bl"), c("s_pop")).alias("pcb"), ratio(c("s_wh"), c("s_pop")).alias("pcw"),

@@ -230,17 +230,14 @@ def demographic_layers(spark: SparkSession, data_dir: str, year: int = census_op
     own = census_ops.demographic_rates(census_ops.survey_estimates_wide(
         est.filter(F.col("level").isin(*census_ops.CENSUS_LEVELS))))
     tract_wide = census_ops.survey_estimates_wide(est.filter(F.col("level") == "tract")).drop("level", "year")
-    parts = [own]
-    for target in ("council", "precinct", "elementary", "middle", "high"):
-        inter = census_ops.interpolate(tract_weights(b, target), tract_wide, compat=True)
-        parts.append(inter.withColumnRenamed("target_id", "id").withColumn("level", F.lit(target)))
-    rates = parts[0]
-    for p in parts[1:]:
-        rates = rates.unionByName(p)
+    targets = ["council", "precinct", "elementary", "middle", "high"]
+    weights = cut_lineage(tract_weights(b, targets))
+    inter = census_ops.interpolate(weights, tract_wide, compat=True, target=["target_layer", "target_id"])
+    rates = own.unionByName(inter.withColumnRenamed("target_id", "id").withColumnRenamed("target_layer", "level"))
     rates = rates.withColumnRenamed("level", "layer")
-    polys = b.filter(F.col("layer").isin(*(census_ops.CENSUS_LEVELS + ["council", "precinct", "elementary", "middle", "high"])))
+    polys = b.filter(F.col("layer").isin(*(census_ops.CENSUS_LEVELS + targets)))
     valid = geo.ring_checks(polys, ["layer", "id"]).filter(F.col("valid")).select("layer", "id")
-    polys = polys.join(valid, ["layer", "id"], "left_semi")
+    polys = cut_lineage(polys.join(valid, ["layer", "id"], "left_semi"))
     simple = shapes.simplify(polys.filter(F.col("layer") != "precinct"), KEYS).unionByName(
         polys.filter(F.col("layer") == "precinct"))
     labels = geo.label_points(polys.select("layer", "id", "geometry"), ["layer", "id"])

@@ -45,21 +45,28 @@ FROM w
 """
 
 
-def tract_weights(boundaries: DataFrame, target_layer: str, vintage: int = 2020) -> DataFrame:
+def tract_weights(boundaries: DataFrame, target_layer: str | list[str], vintage: int = 2020) -> DataFrame:
     """(tract_id, target_id, weight): share of each 2020 tract's area inside each target
-    area.  Polygons with self-crossing rings are left out, as are slivers."""
-    b = boundaries.filter(F.col("vintage") == vintage)
-    valid = geo.ring_checks(b.filter(F.col("layer").isin("tract", target_layer)), ["layer", "id"]) \
-        .filter(F.col("valid") | ~F.col("self_crossing")).select("layer", "id")
-    tracts = b.filter(F.col("layer") == "tract").join(valid.filter(F.col("layer") == "tract"), ["layer", "id"], "left_semi")
-    targets = b.filter(F.col("layer") == target_layer).join(valid.filter(F.col("layer") == target_layer),
-                                                            ["layer", "id"], "left_semi")
-    t = tracts.select(F.col("id").alias("tract_id"), "geometry")
-    g = targets.select(F.col("id").alias("target_id"), "geometry")
-    inter = geo.intersection_areas(t, "tract_id", g, "target_id")
+    area.  Polygons with self-crossing rings are left out, as are slivers.
+
+    With a list of target layers all crosswalks are computed in one pass and a
+    ``target_layer`` column tells them apart.
+    """
+    layers = [target_layer] if isinstance(target_layer, str) else list(target_layer)
+    b = boundaries.filter((F.col("vintage") == vintage) & F.col("layer").isin("tract", *layers))
+    crossing = geo.ring_checks(b, ["layer", "id"]).filter(F.col("self_crossing")).select("layer", "id")
+    b = b.join(crossing, ["layer", "id"], "left_anti")
+    t = b.filter(F.col("layer") == "tract").select(F.col("id").alias("tract_id"), "geometry")
+    g = b.filter(F.col("layer").isin(*layers)).select(
+        F.concat_ws("\u0001", "layer", "id").alias("_tk"), "geometry")
+    inter = geo.intersection_areas(t, "tract_id", g, "_tk")
     area = geo.polygon_areas(t, ["tract_id"])
-    w = inter.join(area, "tract_id").select("tract_id", "target_id", (F.col("area") / F.col("area_m2")).alias("weight"))
-    return w.filter(F.col("weight") >= MIN_WEIGHT)
+    w = inter.join(area, "tract_id").select(
+        "tract_id", F.substring_index("_tk", "\u0001", 1).alias("target_layer"),
+        F.substring_index("_tk", "\u0001", -1).alias("target_id"),
+        (F.col("area") / F.col("area_m2")).alias("weight"))
+    w = w.filter(F.col("weight") >= MIN_WEIGHT)
+    return w.drop("target_layer") if isinstance(target_layer, str) else w
 
 
 def overlay_weights(spark: SparkSession, data_dir: str, target: str = "council") -> DataFrame:

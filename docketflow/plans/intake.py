@@ -67,6 +67,8 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> Da
         text.title_case(blank_city("def_city")).alias("df_city"), F.col("def_state").alias("df_state"),
         F.col("def_zip").alias("df_zip"), text.clean_phone("def_phone").alias("df_phone"),
         amount.alias("amount"), text.amount_filed(amount).alias("amount_filed"))
+    # the collapsed batch feeds several matching passes; compute it once
+    c = cut_lineage(c)
     dictionary_city = dictionary.filter(F.col("list_name") == "city").select("ordinal", "value")
     dictionary_state = dictionary.filter(F.col("list_name") == "state").select("ordinal", "value")
     c = matching.fuzzy_match(c, {"_df_city": ("df_city", DEF_CITY_LIMIT), "_pl_city": ("pl_city", PL_CITY_LIMIT)},
@@ -75,6 +77,7 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> Da
     c = (c.withColumn("df_city", text.title_case("_df_city")).withColumn("pl_city", text.title_case("_pl_city"))
           .withColumn("df_state", F.col("_df_state")).withColumn("pl_state", F.col("_pl_state"))
           .drop("_df_city", "_pl_city", "_df_state", "_pl_state"))
+    c = cut_lineage(c)
     g = matching.gate_geocodes(matching.geocode(c, points, "df_address", "df_zip"), MAP_MIN_SCORE)
     return (g.withColumn("plaintiff_name", F.col("pl_names")).withColumn("defendant_name", F.col("def_names"))
              .withColumn("X", F.col("geo_lon")).withColumn("Y", F.col("geo_lat"))
