@@ -57,14 +57,15 @@ def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True,
                 target: list[str] | None = None) -> DataFrame:
     """Carry tract estimates onto target areas by area share.
 
-    ``weights`` holds (tract_id, target_id, weight) pieces of positive area.  Counts are
+    ``weights`` holds (tract_id, target_id, weight) pieces of positive area.  A piece
+    whose tract has no estimates counts as missing, so sums over it are NULL.  Counts are
     weighted sums of pieces; rates are formed from the summed pieces; medians are the
     plain mean of the overlapping tracts' medians.  With ``compat`` the rent burden and
     Asian share follow the published layers (Asian population over 100, and an
     unweighted Asian count); otherwise they use the weighted burden and Asian counts.
     """
     target = target or ["target_id"]
-    pieces = weights.join(tract_wide.withColumnRenamed("id", "tract_id"), "tract_id")
+    pieces = weights.join(tract_wide.withColumnRenamed("id", "tract_id"), "tract_id", "left")
     sums = pieces.groupBy(*target).agg(
         _weighted_sum("tot_pop").alias("s_pop"), _weighted_sum("rohh").alias("s_rohh"),
         _weighted_sum("pop_bp").alias("s_pop_bp"), _weighted_sum("bp_u18").alias("s_bp_u18"),
@@ -92,6 +93,6 @@ def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True,
 
 
 def interpolate_medians(weights: DataFrame, tract_wide: DataFrame) -> DataFrame:
-    pieces = weights.join(tract_wide.withColumnRenamed("id", "tract_id"), "tract_id")
+    pieces = weights.join(tract_wide.withColumnRenamed("id", "tract_id"), "tract_id", "left")
     return pieces.groupBy("target_id").agg(F.avg("med_rent").alias("mgr"), F.avg("med_val").alias("mpv"),
                                            F.avg("med_inc").alias("mhi"))

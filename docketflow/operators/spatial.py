@@ -57,10 +57,33 @@ def join_points(rows: DataFrame, layer: DataFrame, key: str, how: str = "left",
     """
     m = point_memberships(rows, layer, key, lon, lat, cell, geom)
     m = m.select(F.col(lon).alias("_mlon"), F.col(lat).alias("_mlat"), key)
-    cond = [rows[lon] == m["_mlon"], rows[lat] == m["_mlat"]]
     if how == "left_semi":
-        return rows.join(m, cond, "left_semi")
-    return rows.join(m, cond, how).drop("_mlon", "_mlat")
+        return rows.join(m, [rows[lon] == m["_mlon"], rows[lat] == m["_mlat"]], "left_semi")
+    key_type = layer.schema[key].dataType
+    return join_on_point(rows, m, lon, lat, how, {key: key_type}).drop("_mlon", "_mlat")
+
+
+def has_point(lon: str = "lon", lat: str = "lat"):
+    return F.col(lon).isNotNull() & F.col(lat).isNotNull()
+
+
+def join_on_point(rows: DataFrame, tags: DataFrame, lon: str, lat: str, how: str = "left",
+                  tag_types: dict | None = None, tag_lon: str = "_mlon", tag_lat: str = "_mlat") -> DataFrame:
+    """Join per-point tags back to rows on their exact coordinates.
+
+    Rows without a point never match, so for a left join they bypass the shuffle and
+    are appended with NULL tags; otherwise all of them would meet in the one shuffle
+    partition of the NULL key.
+    """
+    with_pt = rows.filter(has_point(lon, lat))
+    joined = with_pt.join(tags, [with_pt[lon] == tags[tag_lon], with_pt[lat] == tags[tag_lat]], how)
+    if how != "left":
+        return joined
+    no_pt = rows.filter(~has_point(lon, lat))
+    for c in tags.columns:
+        dtype = (tag_types or {}).get(c, tags.schema[c].dataType)
+        no_pt = no_pt.withColumn(c, F.lit(None).cast(dtype))
+    return joined.unionByName(no_pt)
 
 
 def polygon_key(layer_col: str = "layer", vintage_col: str = "vintage", id_col: str = "id"):

@@ -40,7 +40,7 @@ def tag_geographies(rows: DataFrame, boundaries: DataFrame, layers=TAG_LAYERS, v
     polygons and gets NULL for a layer without one.  The ZIP polygon's id replaces the
     text ZIP for rows with a point; rows without a point keep their text ZIP."""
     tags = point_tags(rows, boundaries, layers, vintage)
-    j = rows.join(tags, [rows["lon"] == tags["_tlon"], rows["lat"] == tags["_tlat"]], "left").drop("_tlon", "_tlat")
+    j = spatial.join_on_point(rows, tags, "lon", "lat", "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
     for _, col in layers:
         j = j.withColumn(col, F.explode_outer(col))
     has_point = F.col("lon").isNotNull() & F.col("lat").isNotNull()
@@ -59,7 +59,7 @@ def resolve_city(rows: DataFrame, boundaries: DataFrame, aliases: DataFrame, tex
     places = boundaries.filter(F.col("layer") == "place")
     tags = point_tags(rows, places, [("place", "_places")], vintage=None, lon=lon, lat=lat, names=True)
     recoded = recode_aliases(rows, text_city, aliases, out="_recoded")
-    j = recoded.join(tags, [recoded[lon] == tags["_tlon"], recoded[lat] == tags["_tlat"]], "left").drop("_tlon", "_tlat")
+    j = spatial.join_on_point(recoded, tags, lon, lat, "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
     j = j.withColumn("_place", F.explode_outer(F.when(F.size("_places") > 0, F.col("_places"))))
     by_name = size_checked_broadcast(places.groupBy(F.col("name").alias("_pname")).agg(F.min("id").alias("_pid")))
     j = j.join(by_name, j["_recoded"] == by_name["_pname"], "left")

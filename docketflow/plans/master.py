@@ -267,8 +267,13 @@ def districts_in_force(rows: DataFrame, districts: DataFrame, lon: str, lat: str
     with_v = rows.withColumn("_y", F.year(date_col)).join(
         F.broadcast(ymap.withColumnRenamed("y", "_y").withColumnRenamed("v", "_v")), "_y", "left")
     m = members.select(F.col(lon).alias("_mlon"), F.col(lat).alias("_mlat"), "_mv", "_mid")
+    # rows without a point or without a map in force cannot match; keep them out of the shuffle
+    matchable = spatial.has_point(lon, lat) & F.col("_v").isNotNull()
     cond = [with_v[lon] == m["_mlon"], with_v[lat] == m["_mlat"], with_v["_v"] == m["_mv"]]
-    out = with_v.join(m, cond, "left")
+    out = with_v.filter(matchable).join(m, cond, "left").unionByName(
+        with_v.filter(~matchable).withColumn("_mlon", F.lit(None).cast("double")).withColumn(
+            "_mlat", F.lit(None).cast("double")).withColumn("_mv", F.lit(None).cast("int")).withColumn(
+            "_mid", F.lit(None).cast("string")))
     return out.withColumn("vintage", F.col("_mv")).withColumn("district_id", F.col("_mid")) \
               .drop("_mlon", "_mlat", "_mv", "_mid", "_y", "_v")
 
