@@ -246,10 +246,13 @@ WHERE EXISTS (SELECT 1 FROM m WHERE m.px = c.X AND m.py = c.Y)
 
 
 def _year_to_vintage(years: DataFrame, vintages: DataFrame, max_lag: int = 1) -> DataFrame:
-    """(y, v): the newest vintage at or before each year, only when y - v <= max_lag."""
-    pairs = years.join(F.broadcast(vintages), F.col("v") <= F.col("y"))
-    best = pairs.groupBy("y").agg(F.max("v").alias("v"))
-    return best.filter(F.col("y") - F.col("v") <= max_lag)
+    """(y, v): the newest vintage v <= y, kept only when y - v <= max_lag.
+
+    Each vintage is expanded to the years it may serve (v .. v + max_lag), so the
+    lookup is an equi-join on the year.
+    """
+    served = vintages.select("v", F.explode(F.sequence(F.col("v"), F.col("v") + max_lag)).alias("y"))
+    return years.join(served, "y").groupBy("y").agg(F.max("v").alias("v"))
 
 
 def districts_in_force(rows: DataFrame, districts: DataFrame, lon: str, lat: str, date_col: str,
