@@ -25,21 +25,30 @@ def squish(col) -> Column:
     return F.regexp_replace(F.regexp_replace(_c(col), r"\s+", " "), r"^ | $", "")
 
 
-def capitalize_words(col, separators: str = r"\s") -> Column:
+# Private-use marker placed after extra word separators while capitalising.
+_MARK = "\ue000"
+
+
+def capitalize_words(col, separators: str = "") -> Column:
     """Lower-case the text and upper-case the first character of each word.
 
-    A word starts at the beginning of the text and after any character of the regex
-    class ``separators``.  Separators are kept as they are.
+    A word starts at the beginning of the text, after a space, and after any character
+    of the regex class ``separators``.  Separators are kept as they are.  Spark's
+    ``initcap`` starts words only after spaces, so a marker and a space are put after
+    each extra separator and removed again; everything stays in generated code.
     """
-    pieces = F.split(F.lower(_c(col)), f"(?<=[{separators}])")
-    titled = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                                    F.substring(p, 2, 1 << 30)))
-    return F.array_join(titled, "")
+    c = F.lower(_c(col))
+    if separators:
+        c = F.regexp_replace(c, f"([{separators}])", "$1" + _MARK + " ")
+    c = F.initcap(c)
+    if separators:
+        c = F.replace(c, F.lit(_MARK + " "), F.lit(""))
+    return c
 
 
 def title_case(col) -> Column:
     """Title-case names and addresses; a word also starts after a hyphen or slash."""
-    return capitalize_words(col, r" /\-")
+    return capitalize_words(col, r"/\-")
 
 
 def join_parts(*parts) -> Column:
@@ -57,7 +66,7 @@ def extract_city(col) -> Column:
     city; the alias table repairs both later.
     """
     spaced = F.regexp_replace(_c(col), r"[\p{P}0-9]", " ")
-    titled = capitalize_words(spaced)
+    titled = capitalize_words(squish(spaced))
     no_state = F.regexp_replace(titled, r"(?s)^(.*?)Tx", "$1")
     last = F.substring_index(squish(no_state), " ", -1)
     return F.when(F.length(last) == 1, F.lit("")).otherwise(last)
