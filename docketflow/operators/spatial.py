@@ -23,18 +23,26 @@ def band_edges(edge_df: DataFrame, cell: float) -> DataFrame:
     return edge_df.withColumn("band", F.explode(F.sequence(y0, y1)))
 
 
+# Edge bands are this many times finer than grid cells, so a point is tested only
+# against the few edges near its latitude even for long, detailed borders.
+BANDS_PER_CELL = 8
+
+
 def point_memberships(points: DataFrame, layer: DataFrame, key: str, lon: str = "lon", lat: str = "lat",
-                      cell: float = geo.DEFAULT_CELL_DEG, geom: str = "geometry") -> DataFrame:
+                      cell: float = geo.DEFAULT_CELL_DEG, geom: str = "geometry",
+                      bands_per_cell: int = BANDS_PER_CELL) -> DataFrame:
     """(lon, lat, key) for every distinct non-NULL point and every polygon containing it."""
     poly = layer.select(key, geom)
+    band = cell / bands_per_cell
     cells = size_checked_broadcast(geo.bbox_cells(poly, [key], cell, geom))
     bands = size_checked_broadcast(
-        band_edges(geo.edges(poly, [key], geom), cell).select(key, "band", "x1", "y1", "x2", "y2"))
+        band_edges(geo.edges(poly, [key], geom), band).select(key, "band", "x1", "y1", "x2", "y2"))
     pts = (points.select(F.col(lon).alias("px"), F.col(lat).alias("py"))
                  .filter(F.col("px").isNotNull() & F.col("py").isNotNull()).distinct()
-                 .withColumn("cx", geo.cell_of("px", cell)).withColumn("cy", geo.cell_of("py", cell)))
-    cand = pts.join(cells, ["cx", "cy"]).select("px", "py", "cy", key)
-    tests = cand.join(bands, [cand[key] == bands[key], cand["cy"] == bands["band"]]).select(
+                 .withColumn("cx", geo.cell_of("px", cell)).withColumn("cy", geo.cell_of("py", cell))
+                 .withColumn("pb", geo.cell_of("py", band)))
+    cand = pts.join(cells, ["cx", "cy"]).select("px", "py", "pb", key)
+    tests = cand.join(bands, [cand[key] == bands[key], cand["pb"] == bands["band"]]).select(
         "px", "py", cand[key].alias(key), "x1", "y1", "x2", "y2")
     px, py = F.col("px"), F.col("py")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
