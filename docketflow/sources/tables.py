@@ -7,6 +7,7 @@ identifiers as numbers: ZIP codes, county codes and case numbers stay text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The 24 text cells of a daily report row, in report order.
 PARTY_CELLS = [
@@ -40,3 +41,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
+    """Read headed CSV with an explicit schema (identifiers stay text).  ``multiline``
+    is needed only for tables whose notes contain line breaks.  An empty unquoted field
+    is NULL and a quoted empty field ("") is the empty string, as written by
+    ``writers.write_csv``."""
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+                 .option("nullValue", "\u0000").option("emptyValue", "")
+                 .option("multiLine", multiline).csv(path))
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*_Daily_*.xlsx") -> DataFrame:
+    """The files of a drop folder matching ``pattern``: path, name, size and modification
+    time.  File contents are not read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("name"),
+                        F.col("length"), F.col("modificationTime"))
