@@ -187,3 +187,22 @@ def dissolve(layer: DataFrame, group_col: str, keys: list[str], geom: str = "geo
     schema = "_g string, geometry array<array<array<array<double>>>>"
     out = boundary.groupBy("_g").applyInPandas(_chain_rings, schema)
     return out.withColumnRenamed("_g", group_col)
+
+
+def standardize_layer(layer: DataFrame, id_col: str, name_col: str, id_prefix: str = "",
+                      name_suffixes: tuple[str, ...] = (), name_overrides: dict[str, str] | None = None) -> DataFrame:
+    """Map a publisher's boundary attributes to ``id`` and ``name``.
+
+    The id gets ``id_prefix``; each listed suffix found at the end of a name is removed
+    in turn and the name trimmed; ``name_overrides`` then replaces whole names.
+    """
+    name = F.col(name_col)
+    for suffix in name_suffixes:
+        name = F.when(name.endswith(suffix), F.expr(f"substring({name_col}, 1, length({name_col}) - {len(suffix)})")
+                      ).otherwise(name) if suffix else name
+    name = F.trim(name)
+    if name_overrides:
+        mapping = F.create_map(*[x for k, v in name_overrides.items() for x in (F.lit(k), F.lit(v))])
+        name = F.coalesce(F.element_at(mapping, name), name)
+    others = [c for c in layer.columns if c not in (id_col, name_col, "id", "name")]
+    return layer.select(F.concat(F.lit(id_prefix), F.col(id_col).cast("string")).alias("id"), name.alias("name"), *others)

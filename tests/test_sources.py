@@ -93,3 +93,13 @@ def test_csv_round_trip(spark, small_dir):
     writers.write_csv(df, path)
     back = tables.read_csv(spark, path, "case_number string, outcome_notes string", multiline=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_standardize_layer(spark):
+    from docketflow.operators.shapes import standardize_layer
+    # made-up publisher attributes for the test
+    df = spark.createDataFrame([("7", "Harlan city ", 1), ("9", "Oak Fallow town", 2), ("11", "Pell CDP", 3)],
+                               "GEOID string, NAME string, n int")
+    out = standardize_layer(df, "GEOID", "NAME", "48-", (" city ", " town", " CDP"), {"Pell": "Pell City"})
+    assert [(r.id, r.name, r.n) for r in out.orderBy("n").collect()] == [
+        ("48-7", "Harlan", 1), ("48-9", "Oak Fallow", 2), ("48-11", "Pell City", 3)]
