@@ -18,29 +18,36 @@ def point_tags(rows: DataFrame, boundaries: DataFrame, layers: list[tuple[str, s
                lon: str = "lon", lat: str = "lat", names: bool = False) -> DataFrame:
     """Per distinct point: one array column per layer with the ids of the polygons that
     contain it (and, with ``names``, an array of (id, name) structs)."""
-    wanted = [l for l, _ in layers]
-    polys = boundaries.filter(F.col("layer").isin(*wanted))
-    if vintage is not None:
-        polys = polys.filter(F.col("vintage") == vintage)
-    polys = polys.select(F.concat_ws("\u0001", "layer", "id").alias("_pk"), "layer", "id", "name", "geometry")
+    return point_tags_multi(rows, boundaries, [(l, c, vintage, names) for l, c in layers], lon, lat)
+
+
+def point_tags_multi(rows: DataFrame, boundaries: DataFrame, specs: list[tuple], lon: str = "lon",
+                     lat: str = "lat") -> DataFrame:
+    """Per distinct point, for each spec (layer, column, vintage or None, with names):
+    the containing polygons of that layer, all found in one membership pass."""
+    cond = None
+    for layer, _, vintage, _ in specs:
+        c = F.col("layer") == layer
+        if vintage is not None:
+            c = c & (F.col("vintage") == vintage)
+        cond = c if cond is None else cond | c
+    polys = boundaries.filter(cond).select(
+        F.concat_ws("\u0001", "layer", F.col("vintage").cast("string"), "id").alias("_pk"),
+        "layer", "vintage", "id", "name", "geometry")
     members = spatial.point_memberships(rows, polys, "_pk", lon, lat)
-    attrs = size_checked_broadcast(polys.select("_pk", "layer", "id", "name"))
+    attrs = size_checked_broadcast(polys.select("_pk", "layer", "vintage", "id", "name"))
     members = members.join(attrs, "_pk")
     aggs = []
-    for layer, col in layers:
-        if names:
-            aggs.append(F.collect_list(F.when(F.col("layer") == layer, F.struct("id", "name"))).alias(col))
-        else:
-            aggs.append(F.collect_list(F.when(F.col("layer") == layer, F.col("id"))).alias(col))
+    for layer, col, vintage, names in specs:
+        hit = F.col("layer") == layer
+        if vintage is not None:
+            hit = hit & (F.col("vintage") == vintage)
+        value = F.struct("id", "name") if names else F.col("id")
+        aggs.append(F.collect_list(F.when(hit, value)).alias(col))
     return members.groupBy(F.col(lon).alias("_tlon"), F.col(lat).alias("_tlat")).agg(*aggs)
 
 
-def tag_geographies(rows: DataFrame, boundaries: DataFrame, layers=TAG_LAYERS, vintage: int = 2020) -> DataFrame:
-    """Add one id column per layer; a row repeats for every combination of containing
-    polygons and gets NULL for a layer without one.  The ZIP polygon's id replaces the
-    text ZIP for rows with a point; rows without a point keep their text ZIP."""
-    tags = point_tags(rows, boundaries, layers, vintage)
-    j = spatial.join_on_point(rows, tags, "lon", "lat", "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
+def _explode_map_tags(j: DataFrame, layers) -> DataFrame:
     for _, col in layers:
         j = j.withColumn(col, F.explode_outer(col))
     has_point = F.col("lon").isNotNull() & F.col("lat").isNotNull()
@@ -49,6 +56,29 @@ def tag_geographies(rows: DataFrame, boundaries: DataFrame, layers=TAG_LAYERS, v
     return j
 
 
+def tag_geographies(rows: DataFrame, boundaries: DataFrame, layers=TAG_LAYERS, vintage: int = 2020) -> DataFrame:
+    """Add one id column per layer; a row repeats for every combination of containing
+    polygons and gets NULL for a layer without one.  The ZIP polygon's id replaces the
+    text ZIP for rows with a point; rows without a point keep their text ZIP."""
+    tags = point_tags(rows, boundaries, layers, vintage)
+    j = spatial.join_on_point(rows, tags, "lon", "lat", "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
+    return _explode_map_tags(j, layers)
+
+
+def _name_cities(j: DataFrame, places: DataFrame, aliases: DataFrame, text_city: str) -> DataFrame:
+    """Given rows with a ``_places`` array of containing (id, name) places, set
+    city_name and city_id: each containing place, else the recoded text city looked up
+    by exact place name."""
+    j = recode_aliases(j, text_city, aliases, out="_recoded")
+    j = j.withColumn("_place", F.explode_outer(F.when(F.size("_places") > 0, F.col("_places"))))
+    by_name = size_checked_broadcast(places.groupBy(F.col("name").alias("_pname")).agg(F.min("id").alias("_pid")))
+    j = j.join(by_name, j["_recoded"] == by_name["_pname"], "left")
+    matched = F.col("_place").isNotNull()
+    return (j.withColumn("city_name", F.when(matched, F.trim(F.col("_place.name"))).otherwise(F.col("_recoded")))
+             .withColumn("city_id", F.when(matched, F.col("_place.id")).otherwise(F.col("_pid")))
+             .drop("_places", "_place", "_recoded", "_pname", "_pid"))
+
+
 def resolve_city(rows: DataFrame, boundaries: DataFrame, aliases: DataFrame, text_city: str = "city_id",
                  lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Name each row's city: every containing place polygon (id and trimmed name), else
@@ -58,12 +88,16 @@ def resolve_city(rows: DataFrame, boundaries: DataFrame, aliases: DataFrame, tex
     """
     places = boundaries.filter(F.col("layer") == "place")
     tags = point_tags(rows, places, [("place", "_places")], vintage=None, lon=lon, lat=lat, names=True)
-    recoded = recode_aliases(rows, text_city, aliases, out="_recoded")
-    j = spatial.join_on_point(recoded, tags, lon, lat, "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
-    j = j.withColumn("_place", F.explode_outer(F.when(F.size("_places") > 0, F.col("_places"))))
-    by_name = size_checked_broadcast(places.groupBy(F.col("name").alias("_pname")).agg(F.min("id").alias("_pid")))
-    j = j.join(by_name, j["_recoded"] == by_name["_pname"], "left")
-    matched = F.col("_place").isNotNull()
-    return (j.withColumn("city_name", F.when(matched, F.trim(F.col("_place.name"))).otherwise(F.col("_recoded")))
-             .withColumn("city_id", F.when(matched, F.col("_place.id")).otherwise(F.col("_pid")))
-             .drop("_places", "_place", "_recoded", "_pname", "_pid"))
+    j = spatial.join_on_point(rows, tags, lon, lat, "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
+    return _name_cities(j, places, aliases, text_city)
+
+
+def tag_all(rows: DataFrame, boundaries: DataFrame, aliases: DataFrame, layers=TAG_LAYERS, vintage: int = 2020,
+            text_city: str = "city_id") -> DataFrame:
+    """``tag_geographies`` and ``resolve_city`` together, with one membership pass and
+    one join back for all layers."""
+    specs = [(l, c, vintage, False) for l, c in layers] + [("place", "_places", None, True)]
+    tags = point_tags_multi(rows, boundaries, specs)
+    j = spatial.join_on_point(rows, tags, "lon", "lat", "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
+    j = _explode_map_tags(j, layers)
+    return _name_cities(j, boundaries.filter(F.col("layer") == "place"), aliases, text_city)

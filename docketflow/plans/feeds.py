@@ -289,8 +289,7 @@ def _tag_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonised filings with every geography: map layers, and the city by place
     polygon or recoded address text."""
     bounds = read_table(spark, data_dir, "boundaries")
-    t = tagging.tag_geographies(_harmonized(spark, data_dir), bounds)
-    return tagging.resolve_city(t, bounds, read_table(spark, data_dir, "place_aliases"))
+    return tagging.tag_all(_harmonized(spark, data_dir), bounds, read_table(spark, data_dir, "place_aliases"))
 
 
 REGIONAL_COLUMNS = ["case_number", "date", "amount", "precinct_id", "subprecinct_id", "council_id", "tract_id",

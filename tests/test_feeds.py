@@ -36,3 +36,16 @@ def test_examples_of_extraction(spark):
     got = df.select(text.extract_city("a").alias("c"), text.extract_zip("a").alias("z")).collect()
     assert [r.c for r in got] == ["Worth", "Texas", "", None, ""]
     assert got[0].z == "76102" and got[4].z == "79114" and got[3].z is None
+
+
+def test_tag_all_equals_two_passes(spark, odd_dir):
+    from docketflow.operators import feeds as feed_ops
+    from docketflow.operators import tagging
+    from docketflow.sources.tables import read_table
+    h = feed_ops.harmonize_county_feeds(read_table(spark, odd_dir, "county_filings"))
+    b = read_table(spark, odd_dir, "boundaries")
+    a = read_table(spark, odd_dir, "place_aliases")
+    one = tagging.tag_all(h, b, a)
+    two = tagging.resolve_city(tagging.tag_geographies(h, b), b, a)
+    cols = sorted(one.columns)
+    assert sorted(map(str, one.select(*cols).collect())) == sorted(map(str, two.select(*cols).collect()))
