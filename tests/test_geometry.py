@@ -108,3 +108,21 @@ def test_ring_checks(spark):
     assert got == {"ok": (False, False, False, False, True), "open": (True, False, False, False, False),
                    "repeat": (False, True, False, False, False), "bowtie": (False, False, True, False, False),
                    "line": (False, False, False, True, False)}
+
+
+def test_simplify_keeps_shared_borders_shared(spark):
+    from docketflow.operators import shapes
+    # a 3 x 1 strip of unit squares with extra collinear vertices along shared borders (made up)
+    def cell(i):
+        x0, x1 = float(i), float(i + 1)
+        ring = [[x0, 0.0], [x0 + 0.5, 0.0], [x1, 0.0], [x1, 0.25], [x1, 0.5], [x1, 0.75], [x1, 1.0],
+                [x0 + 0.5, 1.0], [x0, 1.0], [x0, 0.75], [x0, 0.5], [x0, 0.25], [x0, 0.0]]
+        return (f"c{i}", [[ring]])
+    lay = layer(spark, [cell(i) for i in range(3)]).withColumn("layer", F.lit("t"))
+    out = {r.id: {tuple(v) for v in r.geometry[0][0]} for r in shapes.simplify(lay, ["layer", "id"], keep=0.2).collect()}
+    before = {i: {tuple(v) for v in g[0][0]} for i, g in [cell(k) for k in range(3)]}
+    for a, b in [("c0", "c1"), ("c1", "c2")]:
+        shared = before[a] & before[b]
+        assert (out[a] & shared) == (out[b] & shared)
+    assert all(len(v) >= 3 for v in out.values())
+    assert sum(len(v) for v in out.values()) < sum(len(v) for v in before.values())
