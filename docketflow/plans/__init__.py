@@ -1,5 +1,6 @@
 """Complete jobs.  Each takes ``(spark, data_dir)``, reads the input tables it needs
-from ``data_dir`` and returns its result as a DataFrame.  Jobs with a reference SQL
-statement carry it as a module constant named ``<JOB>_SQL`` (DuckDB dialect, input
-tables registered as views under their own names); the tests compare the two.
+from ``data_dir`` and returns its result as a DataFrame.  Jobs whose result can be
+stated in plain SQL carry that statement as a module constant named ``<JOB>_SQL``
+(DuckDB dialect, input tables registered as views under their own names); the tests
+compare the two.
 """

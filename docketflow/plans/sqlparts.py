@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements (DuckDB dialect)."""
+"""SQL fragments shared by the equivalent statements of the jobs (DuckDB dialect)."""
 
 # Report date of a daily file from its name (MMDDYYYY or yyyy-MM-dd after '_Daily_').
 REPORT_DATE = """CASE

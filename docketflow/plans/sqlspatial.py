@@ -1,4 +1,4 @@
-"""Reference SQL for point-in-polygon membership (DuckDB dialect).
+"""Equivalent SQL for point-in-polygon membership (DuckDB dialect), for tests.
 
 Inside or on the boundary, by the even-odd rule over all rings, rings closed
 implicitly.  The statements test every point against every edge, which is fine for

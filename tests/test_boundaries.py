@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, name, job, sql):
+def test_matches_equivalent_sql(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 

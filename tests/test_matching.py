@@ -6,7 +6,7 @@ from docketflow.operators import matching
 
 
 def test_geocode_scores_and_gate(spark):
-    # made-up reference points and case addresses for the test
+    # made-up address points and case addresses for the test
     points = spark.createDataFrame([
         (1, "100 OAK ST", None, "HARLAN", "75001", -97.0, 32.0, "t"),
         (2, "100 OAK ST", None, "HARLAN", "75001", -97.5, 32.5, "t"),
