@@ -265,7 +265,9 @@ def label_points(layer: DataFrame, keys: list[str], geom: str = "geometry") -> D
     from pyspark.sql import Window
     w = Window.partitionBy(*keys, "part").orderBy("y")
     gaps = (ys.withColumn("y2", F.lead("y").over(w)).filter(F.col("y2").isNotNull())
-              .groupBy(*keys, "part").agg(F.max_by((F.col("y") + F.col("y2")) / 2, F.col("y2") - F.col("y")).alias("yl")))
+              .groupBy(*keys, "part").agg(F.max(F.struct((F.col("y2") - F.col("y")).alias("gap"),
+                                                         ((F.col("y") + F.col("y2")) / 2).alias("mid"))).alias("_g"))
+              .select(*keys, "part", F.col("_g.mid").alias("yl")))
     e = ring_edges(r, keys).join(gaps, keys + ["part"])
     spans = e.filter(((F.col("y1") > F.col("yl")) != (F.col("y2") > F.col("yl"))))
     spans = spans.select(*keys, "part", "yl",
@@ -273,7 +275,8 @@ def label_points(layer: DataFrame, keys: list[str], geom: str = "geometry") -> D
     w2 = Window.partitionBy(*keys, "part").orderBy("x")
     spans = (spans.withColumn("_k", F.row_number().over(w2)).withColumn("x_next", F.lead("x").over(w2))
                   .filter((F.col("_k") % 2 == 1) & F.col("x_next").isNotNull()))
-    best = spans.groupBy(*keys).agg(F.max_by(F.struct(((F.col("x") + F.col("x_next")) / 2).alias("lon"),
-                                                      F.col("yl").alias("lat")),
-                                             F.col("x_next") - F.col("x")).alias("_p"))
+    # widest span wins; ties go to the larger latitude, then longitude, so reruns agree
+    best = spans.groupBy(*keys).agg(F.max(F.struct((F.col("x_next") - F.col("x")).alias("width"),
+                                                   F.col("yl").alias("lat"),
+                                                   ((F.col("x") + F.col("x_next")) / 2).alias("lon"))).alias("_p"))
     return best.select(*keys, F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"))
