@@ -30,6 +30,15 @@ def parse_number(col, strip: str = ",") -> Column:
     return F.when(s.rlike(r"^-?\d+(\.\d+)?\z"), s.try_cast("double"))
 
 
+def parse_exact(col, strip: str = ",", scale: int = 6) -> Column:
+    """A plain decimal number as DECIMAL(38, scale) after deleting ``strip`` characters;
+    else NULL.  Used where sums and means must not depend on the order of addition."""
+    s = _c(col)
+    for ch in strip:
+        s = F.replace(s, F.lit(ch), F.lit(""))
+    return F.when(s.rlike(r"^-?\d+(\.\d+)?\z"), s.try_cast(f"decimal(38,{scale})"))
+
+
 def ratio(num, den) -> Column:
     """num / den as DOUBLE, NULL when either is NULL or the denominator is zero."""
     n, d = _c(num).cast("double"), _c(den).cast("double")

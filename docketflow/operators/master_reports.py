@@ -22,11 +22,14 @@ def _as_date(d) -> Column:
 def amount_profile(df: DataFrame, amount: Column, group: Column, positive_only: bool,
                    total: Column | None = None) -> DataFrame:
     """Per group: rows, mean and exact median of amounts (> 0 only, or all non-NULL
-    amounts), and counts of NULL, positive and zero amounts; optionally the exact total."""
+    amounts), and counts of NULL, positive and zero amounts; optionally the exact total.
+
+    ``amount`` should be an exact decimal so the mean does not depend on partitioning.
+    """
     a = amount
     stat = F.when(a > 0, a) if positive_only else a
     aggs = [F.count(F.lit(1)).alias("count"),
-            F.avg(stat.cast("double")).alias("filing_amount_mean"),
+            F.avg(stat).cast("double").alias("filing_amount_mean"),
             F.median(stat.cast("double")).alias("filing_amount_med"),
             F.count_if(a.isNull()).alias("amount_na_count"),
             F.count_if(a > 0).alias("amount_gt0_count"),

@@ -13,8 +13,11 @@ METRICS = ["tot_evic", "med_amount", "mean_amount"]
 
 
 def _stats(amount: Column):
-    a = F.when(amount != 0, amount).cast("double")
-    return [F.count(F.lit(1)).alias("tot_evic"), F.median(a).alias("med_amount"), F.avg(a).alias("mean_amount")]
+    """Count, exact median and mean; the mean is taken over decimals so that it does
+    not depend on the order in which partitions are added up."""
+    a = F.when(amount != 0, amount)
+    return [F.count(F.lit(1)).alias("tot_evic"), F.median(a.cast("double")).alias("med_amount"),
+            F.avg(a.cast("decimal(38,6)")).cast("double").alias("mean_amount")]
 
 
 def monthly_area_metrics(cases: DataFrame, area_col: str, date_col: str = "date", amount_col: str = "amount") -> DataFrame:

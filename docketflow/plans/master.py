@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions import text
-from docketflow.functions.numbers import parse_money, parse_number
+from docketflow.functions.numbers import parse_exact, parse_money
 from docketflow.operators import master_reports as rep
 from docketflow.operators import notes as note_ops
 from docketflow.operators import spatial
@@ -33,7 +33,7 @@ def positive_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filing year: rows, mean and median of positive amounts, and counts of
     missing, positive and zero amounts."""
     m = _master(spark, data_dir)
-    return rep.amount_profile(m, parse_number("amount"), F.year("filed_date"), positive_only=True)
+    return rep.amount_profile(m, parse_exact("amount"), F.year("filed_date"), positive_only=True)
 
 
 POSITIVE_AMOUNT_PROFILE_SQL = f"""
@@ -51,7 +51,7 @@ def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filing year: mean and median of all amounts (zeros included), the exact
     total claimed, and counts of missing, positive and zero amounts."""
     m = _master(spark, data_dir)
-    out = rep.amount_profile(m, parse_number("amount"), F.year("filed_date"), positive_only=False,
+    out = rep.amount_profile(m, parse_exact("amount"), F.year("filed_date"), positive_only=False,
                              total=parse_money("amount", max_places=None))
     return out
 
@@ -341,7 +341,7 @@ def district_filing_profile(spark: SparkSession, data_dir: str, district: str =
                                         & (F.year("filed_date") >= 2017))
     districts = _layer(spark, data_dir, "house_district").filter(F.col("id") == district)
     tagged = districts_in_force(m, districts, "X", "Y", "filed_date").filter(F.col("district_id").isNotNull())
-    amount = parse_number("amount", strip=",$")
+    amount = parse_exact("amount", strip=",$")
     prof = rep.amount_profile(tagged, amount, F.year("filed_date"), positive_only=True)
     est = (read_table(spark, data_dir, "census_estimates")
            .filter((F.col("level") == "house_district") & (F.col("id") == district)
