@@ -49,6 +49,11 @@ def _weighted_sum(x: str) -> Column:
     return F.when(F.count(F.col(x)) == F.count(F.lit(1)), F.sum(piece)).cast("double")
 
 
+def _mean(x: str) -> Column:
+    """Mean over exact decimals, independent of the order of addition."""
+    return F.avg(F.col(x).cast("decimal(38,6)")).cast("double")
+
+
 def _plain_sum(x: str) -> Column:
     return F.when(F.count(F.col(x)) == F.count(F.lit(1)), F.sum(F.col(x)))
 
@@ -76,7 +81,7 @@ def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True,
         _weighted_sum("rcb1").alias("s_rcb1"),
         _weighted_sum("rcb2").alias("s_rcb2"), _weighted_sum("rcb3").alias("s_rcb3"),
         _weighted_sum("rcb4").alias("s_rcb4"), _weighted_sum("rcb5").alias("s_rcb5"),
-        F.avg("med_rent").alias("mgr"), F.avg("med_val").alias("mpv"), F.avg("med_inc").alias("mhi"))
+        _mean("med_rent").alias("mgr"), _mean("med_val").alias("mpv"), _mean("med_inc").alias("mhi"))
     c = F.col
     if compat:
         rb = c("s_as") / F.lit(100.0)
@@ -94,5 +99,5 @@ def interpolate(weights: DataFrame, tract_wide: DataFrame, compat: bool = True,
 
 def interpolate_medians(weights: DataFrame, tract_wide: DataFrame) -> DataFrame:
     pieces = weights.join(tract_wide.withColumnRenamed("id", "tract_id"), "tract_id", "left")
-    return pieces.groupBy("target_id").agg(F.avg("med_rent").alias("mgr"), F.avg("med_val").alias("mpv"),
-                                           F.avg("med_inc").alias("mhi"))
+    return pieces.groupBy("target_id").agg(_mean("med_rent").alias("mgr"), _mean("med_val").alias("mpv"),
+                                           _mean("med_inc").alias("mhi"))

@@ -166,10 +166,19 @@ def ring_checks(layer: DataFrame, keys: list[str], cell: float = DEFAULT_CELL_DE
 # ---------------------------------------------------------------------------
 # Areas
 
+# Per-edge terms are added as exact decimals, so areas do not depend on the order in
+# which partitions are summed.
+EXACT = "decimal(38,6)"
+
+
+def exact_sum(col: Column) -> Column:
+    return F.sum(col.cast(EXACT)).cast("double")
+
+
 def ring_signed_areas(edge_df: DataFrame, keys: list[str]) -> DataFrame:
     """Signed shoelace area per ring of an edge table (positive = counter-clockwise)."""
     return edge_df.groupBy(*keys, "part", "ring").agg(
-        (F.sum(F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2).alias("signed_area"))
+        (exact_sum(F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2).alias("signed_area"))
 
 
 def polygon_areas(layer: DataFrame, keys: list[str], geom: str = "geometry") -> DataFrame:
@@ -178,7 +187,7 @@ def polygon_areas(layer: DataFrame, keys: list[str], geom: str = "geometry") ->
     e = project_equal_area(edges(layer, keys, geom))
     ra = ring_signed_areas(e, keys)
     term = F.when(F.col("ring") == 0, F.abs("signed_area")).otherwise(-F.abs("signed_area"))
-    return ra.groupBy(*keys).agg(F.sum(term).alias("area_m2"))
+    return ra.groupBy(*keys).agg(exact_sum(term).alias("area_m2"))
 
 
 def oriented_edges(layer: DataFrame, keys: list[str], geom: str = "geometry") -> DataFrame:
@@ -245,7 +254,7 @@ def intersection_areas(a: DataFrame, a_key: str, b: DataFrame, b_key: str,
     integral = F.when(same_side, F.col("w") * denom / 2).otherwise(
         F.col("w") * (F.col("d0") * F.col("d0") + F.col("d1") * F.col("d1")) / (2 * denom))
     j = j.withColumn("piece", F.lit(-0.5) * F.col("as") * F.col("bs") * integral)
-    return j.groupBy(F.col("_a").alias(a_key), F.col("_b").alias(b_key)).agg(F.sum("piece").alias("area"))
+    return j.groupBy(F.col("_a").alias(a_key), F.col("_b").alias(b_key)).agg(exact_sum(F.col("piece")).alias("area"))
 
 
 # ---------------------------------------------------------------------------
