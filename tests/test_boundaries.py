@@ -180,3 +180,23 @@ def test_simplify_and_align(spark, mid_dir):
     aligned = bnd.align_layer_crs(spark, mid_dir)
     assert aligned.count() == b.count()
     assert {r.srid for r in aligned.select("srid").distinct().collect()} == {4269}
+
+
+def test_tiling_weights_sum_to_one(spark, mid_dir):
+    b = read_table(spark, mid_dir, "boundaries")
+    w = census.tract_weights(b, "precinct")
+    sums = [r.s for r in w.groupBy("tract_id").agg(F.sum("weight").alias("s")).collect()]
+    assert sums and all(abs(s - 1.0) < 1e-6 for s in sums)
+
+
+def test_interpolated_population_is_conserved(spark, mid_dir):
+    from docketflow.operators import census as ops
+    b = read_table(spark, mid_dir, "boundaries")
+    est = read_table(spark, mid_dir, "census_estimates").filter((F.col("level") == "tract") & (F.col("year") == 2022))
+    wide = ops.survey_estimates_wide(est).drop("level", "year")
+    w = census.tract_weights(b, "precinct")
+    out = ops.interpolate(w, wide)
+    pops = [r.pop for r in out.collect()]
+    if all(p is not None for p in pops):
+        total_tracts = sum(r.tot_pop or 0 for r in wide.join(w.select("tract_id").distinct().withColumnRenamed("tract_id", "id"), "id").collect())
+        assert sum(pops) == pytest.approx(total_tracts, abs=1e-3 * len(pops) + 1e-6 * total_tracts)

@@ -126,3 +126,20 @@ def test_simplify_keeps_shared_borders_shared(spark):
         assert (out[a] & shared) == (out[b] & shared)
     assert all(len(v) >= 3 for v in out.values())
     assert sum(len(v) for v in out.values()) < sum(len(v) for v in before.values())
+
+
+def test_align_crs_inverts_web_mercator(spark):
+    from docketflow.operators import shapes
+    r = 6378137.0
+    lonlat = [[-97.25, 32.5], [-96.5, 32.5], [-96.5, 33.75], [-97.25, 32.5]]
+    merc = [[math.radians(x) * r, r * math.log(math.tan(math.pi / 4 + math.radians(y) / 2))] for x, y in lonlat]
+    df = spark.createDataFrame([("m", 3857, [[merc]]), ("g", 4326, [[lonlat]])],
+                               "id string, srid int, geometry array<array<array<array<double>>>>")
+    out = {row.id: row for row in shapes.align_crs(df, 4269).collect()}
+    assert {row.srid for row in out.values()} == {4269}
+    for (x, y), (gx, gy) in zip(lonlat, out["m"].geometry[0][0]):
+        assert gx == pytest.approx(x, abs=1e-9) and gy == pytest.approx(y, abs=1e-9)
+    assert out["g"].geometry == [[lonlat]]
+    bad = spark.createDataFrame([("x", 2276, [[lonlat]])], "id string, srid int, geometry array<array<array<array<double>>>>")
+    with pytest.raises(Exception):
+        shapes.align_crs(bad).collect()

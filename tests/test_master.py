@@ -25,3 +25,20 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_equivalent_sql(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_docket_wide_layout(spark):
+    from pyspark.sql import functions as F
+    from docketflow.operators import master_reports as rep
+    # made-up hearings for the test
+    rows = [("Court 1-1", "2024-12-02", "09:10:00"), ("Court 1-1", "2024-12-02", "13:40:00"),
+            ("Court 1-1", "2024-12-03", "09:20:00"), ("Court 2-1", "2024-12-03", "noon"),
+            ("Court 2-1", "2025-12-01", "09:00:00"), ("Court 2-1", "2024-11-30", "09:00:00")]
+    m = spark.createDataFrame(rows, "court string, d string, appearance_time string").withColumn(
+        "appearance_date", F.col("d").cast("date"))
+    docket = rep.hearing_docket(m, "2024-12-01")
+    wide = rep.docket_wide(docket).collect()
+    assert wide[0].__fields__ == ["court", "appearance_time", "2024-12-02", "2024-12-03"]
+    got = [tuple(r) for r in wide]
+    assert got == [("Court 1-1", "09:00:00", 1, 1), (None, "13:30:00", 1, 0),
+                   ("Court 2-1", "Unassigned", 0, 1), ("Total", "-", 2, 2)]
