@@ -31,14 +31,12 @@ def ring_edges(ring_df: DataFrame, keys: list[str], verts: str = "verts") -> Dat
 
     Zero-length edges (repeated vertices, an explicit closing vertex) are dropped.
     """
-    v = F.col(verts)
-    n = F.size(v)
-    idx = F.sequence(F.lit(0), n - 1)
-    edge = F.transform(idx, lambda i: F.struct(
-        F.element_at(v, i + 1)[0].alias("x1"), F.element_at(v, i + 1)[1].alias("y1"),
-        F.element_at(v, ((i + 1) % n) + 1)[0].alias("x2"),
-        F.element_at(v, ((i + 1) % n) + 1)[1].alias("y2")))
-    out = (ring_df.filter(n >= 1)
+    v = verts
+    edge = F.expr(
+        f"transform(sequence(0, size({v}) - 1), i -> named_struct("
+        f"'x1', {v}[i][0], 'y1', {v}[i][1], "
+        f"'x2', {v}[(i + 1) % size({v})][0], 'y2', {v}[(i + 1) % size({v})][1]))")
+    out = (ring_df.filter(F.size(v) >= 1)
                   .select(*keys, "part", "ring", F.posexplode(edge).alias("seq", "_e"))
                   .select(*keys, "part", "ring", "seq", "_e.x1", "_e.y1", "_e.x2", "_e.y2"))
     return out.filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
@@ -84,27 +82,28 @@ def bbox_cells(layer: DataFrame, keys: list[str], cell: float = DEFAULT_CELL_DEG
 # ---------------------------------------------------------------------------
 # Segment predicates
 
-def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
-
+def segments_meet(p1x: str, p1y: str, p2x: str, p2y: str, q1x: str, q1y: str, q2x: str, q2y: str) -> Column:
+    """True when closed segments p1-p2 and q1-q2 share at least one point.
 
-def _on_segment(ax, ay, bx, by, px, py) -> Column:
-    """p lies in the bounding box of segment a-b (used with a collinearity test)."""
-    return (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx)) & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by))
+    Arguments are column names; the test is built as one SQL expression.
+    """
+    def orient(ax, ay, bx, by, cx, cy):
+        return f"signum(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
 
+    def within(ax, ay, bx, by, px, py):
+        return (f"({px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
+                f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))")
 
-def segments_meet(p1x, p1y, p2x, p2y, q1x, q1y, q2x, q2y) -> Column:
-    """True when closed segments p1-p2 and q1-q2 share at least one point."""
-    o1 = _orient(p1x, p1y, p2x, p2y, q1x, q1y)
-    o2 = _orient(p1x, p1y, p2x, p2y, q2x, q2y)
-    o3 = _orient(q1x, q1y, q2x, q2y, p1x, p1y)
-    o4 = _orient(q1x, q1y, q2x, q2y, p2x, p2y)
-    general = (o1 != o2) & (o3 != o4)
-    return (general
-            | ((o1 == 0) & _on_segment(p1x, p1y, p2x, p2y, q1x, q1y))
-            | ((o2 == 0) & _on_segment(p1x, p1y, p2x, p2y, q2x, q2y))
-            | ((o3 == 0) & _on_segment(q1x, q1y, q2x, q2y, p1x, p1y))
-            | ((o4 == 0) & _on_segment(q1x, q1y, q2x, q2y, p2x, p2y)))
+    o1 = orient(p1x, p1y, p2x, p2y, q1x, q1y)
+    o2 = orient(p1x, p1y, p2x, p2y, q2x, q2y)
+    o3 = orient(q1x, q1y, q2x, q2y, p1x, p1y)
+    o4 = orient(q1x, q1y, q2x, q2y, p2x, p2y)
+    return F.expr(
+        f"(({o1}) <> ({o2}) AND ({o3}) <> ({o4}))"
+        f" OR (({o1}) = 0 AND {within(p1x, p1y, p2x, p2y, q1x, q1y)})"
+        f" OR (({o2}) = 0 AND {within(p1x, p1y, p2x, p2y, q2x, q2y)})"
+        f" OR (({o3}) = 0 AND {within(q1x, q1y, q2x, q2y, p1x, p1y)})"
+        f" OR (({o4}) = 0 AND {within(q1x, q1y, q2x, q2y, p2x, p2y)})")
 
 
 def edge_cells(edge_df: DataFrame, cell: float = DEFAULT_CELL_DEG) -> DataFrame:
@@ -148,8 +147,7 @@ def ring_checks(layer: DataFrame, keys: list[str], cell: float = DEFAULT_CELL_DE
         F.col("a.cx") == F.col("b.cx"), F.col("a.cy") == F.col("b.cy"),
         F.col("a.seq") + 1 < F.col("b.seq"),
         ~((F.col("a.seq") == 0) & (F.col("b.seq") == F.col("a._n") - 1))]
-    meet = segments_meet(F.col("a.x1"), F.col("a.y1"), F.col("a.x2"), F.col("a.y2"),
-                         F.col("b.x1"), F.col("b.y1"), F.col("b.x2"), F.col("b.y2"))
+    meet = segments_meet("a.x1", "a.y1", "a.x2", "a.y2", "b.x1", "b.y1", "b.x2", "b.y2")
     crossing = (a.join(b, cond).filter(meet)
                  .select(*[F.col(f"a.{k}").alias(k) for k in keys], F.col("a.part").alias("part"),
                          F.col("a.ring").alias("ring"))

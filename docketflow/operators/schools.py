@@ -39,7 +39,9 @@ def level_layers(boundaries: DataFrame, levels: list[str] | None = None, vintage
     """Per level: its zones (source 'zone') plus the school districts that no zone of
     that level overlaps with positive area (source 'district')."""
     levels = levels or SCHOOL_LEVELS
-    b = boundaries.filter(F.col("vintage") == vintage)
+    from docketflow.session import cut_lineage
+    b = cut_lineage(boundaries.filter((F.col("vintage") == vintage)
+                                      & F.col("layer").isin(*levels, "school_district")))
     zones = b.filter(F.col("layer").isin(*levels)).select(
         F.col("layer").alias("level"), F.lit("zone").alias("source"), "id", "name", "geometry")
     districts = b.filter(F.col("layer") == "school_district").select("id", "name", "geometry")

@@ -114,8 +114,7 @@ def polygons_intersecting(layer: DataFrame, region: DataFrame, key: str, region_
     eb = geo.edge_cells(geo.edges(b, ["_b"], geom), cell).select(
         "_b", "cx", "cy", F.col("x1").alias("bx1"), F.col("y1").alias("by1"),
         F.col("x2").alias("bx2"), F.col("y2").alias("by2"))
-    meet = geo.segments_meet(F.col("ax1"), F.col("ay1"), F.col("ax2"), F.col("ay2"),
-                             F.col("bx1"), F.col("by1"), F.col("bx2"), F.col("by2"))
+    meet = geo.segments_meet("ax1", "ay1", "ax2", "ay2", "bx1", "by1", "bx2", "by2")
     by_edges = ea.join(eb, ["cx", "cy"]).filter(meet).select("_a", "_b")
 
     def first_vertex(df, k):

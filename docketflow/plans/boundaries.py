@@ -118,7 +118,7 @@ def label_points(spark: SparkSession, data_dir: str, layer: str = "place", vinta
     """One point strictly inside each valid polygon of a layer, with its id and name."""
     b = _bounds(spark, data_dir).filter((F.col("layer") == layer) & (F.col("vintage") == vintage))
     valid = geo.ring_checks(b, ["id"]).filter(F.col("valid")).select("id")
-    b = b.join(valid, "id", "left_semi")
+    b = cut_lineage(b.join(valid, "id", "left_semi"))
     pts = geo.label_points(b.select("id", "geometry"), ["id"])
     return pts.join(b.select("id", "name"), "id").select("id", "name", "lon", "lat")
 

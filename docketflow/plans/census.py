@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docketflow.operators import census as ops
 from docketflow.operators import geometry as geo
+from docketflow.session import cut_lineage
 from docketflow.sources.tables import read_table
 
 # Weights below this share are slivers from touching borders and are left out.
@@ -55,7 +56,8 @@ def tract_weights(boundaries: DataFrame, target_layer: str | list[str], vintage:
     layers = [target_layer] if isinstance(target_layer, str) else list(target_layer)
     b = boundaries.filter((F.col("vintage") == vintage) & F.col("layer").isin("tract", *layers))
     crossing = geo.ring_checks(b, ["layer", "id"]).filter(F.col("self_crossing")).select("layer", "id")
-    b = b.join(crossing, ["layer", "id"], "left_anti")
+    # the checked layer is small and feeds several joins: compute it once
+    b = cut_lineage(b.join(crossing, ["layer", "id"], "left_anti"))
     t = b.filter(F.col("layer") == "tract").select(F.col("id").alias("tract_id"), "geometry")
     g = b.filter(F.col("layer").isin(*layers)).select(
         F.concat_ws("\u0001", "layer", "id").alias("_tk"), "geometry")
