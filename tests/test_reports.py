@@ -24,3 +24,16 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_equivalent_sql(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_manifest_odd_file_names(spark):
+    from docketflow.operators import party
+    # made-up report file names for the test
+    rows = [("A_Daily_01052024.xlsx", 2), ("A_Daily_01052024.xlsx", 3), ("B_Daily_2024-01-06.xlsx", 2),
+            ("C_Daily_13452024.xlsx", 2), ("notes.xlsx", 2)]
+    df = spark.createDataFrame(rows, "source_file string, source_row long")
+    got = {r.source_file: (r.report_date.isoformat() if r.report_date else None, r.canonical_name, r.rows)
+           for r in party.report_file_manifest(df).collect()}
+    assert got == {"A_Daily_01052024.xlsx": ("2024-01-05", "A_Daily_01052024.xlsx", 2),
+                   "B_Daily_2024-01-06.xlsx": ("2024-01-06", "B_Daily_01062024.xlsx", 1),
+                   "C_Daily_13452024.xlsx": (None, None, 1), "notes.xlsx": (None, None, 1)}
