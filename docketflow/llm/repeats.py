@@ -20,14 +20,13 @@ from docketflow.llm.exchange import PACKED, by_bucket, pack
 from docketflow.llm.words import chunks
 
 WINDOW = 20
-_PLACE = [("doc", "<i8"), ("tie", "<u4"), ("start", "<i4")]
-_RECORD = np.dtype([("a", "<u8"), ("b", "<u4"), *_PLACE])
+_PLACE = np.dtype([("doc", "<i8"), ("tie", "<u4"), ("start", "<i4")])
+_RECORD = np.dtype([("a", "<u8"), ("b", "<u4"), *((f, _PLACE[f]) for f in _PLACE.names)])
 _FIELDS = ("a", "b", "doc", "tie", "start")
 #: Candidate windows that a task holds before it sends their first places on.
 _HELD = 1 << 20
 #: Bytes of text for each bucket of windows.
 _BUCKET_BYTES = 1 << 22
-_COVERED = "doc_id long, tie long, starts binary"
 
 
 def _split(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,14 +44,39 @@ def _split(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[~same], found[later]
 
 
-def _by_document(later: np.ndarray) -> pa.RecordBatch:
-    later = later[np.lexsort([later["start"], later["tie"], later["doc"]])]
-    new = np.ones(len(later), bool)
-    new[1:] = (later["doc"][1:] != later["doc"][:-1]) | (later["tie"][1:] != later["tie"][:-1])
-    cuts = np.append(np.flatnonzero(new), len(later))
-    starts = [later["start"][a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(later["doc"][cuts[:-1]]), pa.array(later["tie"][cuts[:-1]].astype(np.int64)),
-                                       pa.array(starts, pa.binary())], ["doc_id", "tie", "starts"])
+def _pack_places(places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    places = places[list(_PLACE.names)].astype(_PLACE)
+    places = places[np.lexsort((places["start"], places["tie"], places["doc"]))]
+    return pack(places["doc"] % buckets, places)
+
+
+def _later_places(buckets: int):
+    """Of each window's first places in all tasks, those that come later, dealt by document."""
+
+    def run(windows):
+        held, n = [], 0
+        for bucket, found in windows:
+            held.append(_split(found)[1] if bucket >= 0 else found)
+            n += len(held[-1])
+            if n >= _HELD:
+                yield _pack_places(np.concatenate(held), buckets)
+                held, n = [], 0
+        if n:
+            yield _pack_places(np.concatenate(held), buckets)
+
+    return run
+
+
+def _by_document(documents):
+    """(doc_id, tie, starts of covered windows) of each document."""
+    for _, places in documents:
+        places = places[np.lexsort((places["start"], places["tie"], places["doc"]))]
+        new = np.ones(len(places), bool)
+        new[1:] = (places["doc"][1:] != places["doc"][:-1]) | (places["tie"][1:] != places["tie"][:-1])
+        cuts = np.append(np.flatnonzero(new), len(places))
+        starts = [places["start"][a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(places["doc"][cuts[:-1]]), pa.array(places["tie"][cuts[:-1]].astype(np.int64)),
+                                          pa.array(starts, pa.binary())], ["doc", "tie", "starts"])
 
 
 def _candidates(seen, window: int, buckets: int):
@@ -60,6 +84,7 @@ def _candidates(seen, window: int, buckets: int):
 
     def flush(held):
         first, later = _split(np.concatenate(held))
+        first = first[np.lexsort((first["start"], first["doc"]))]
         yield pack((first["a"] % np.uint64(buckets)).astype(np.int64), first)
         if len(later):
             yield pack(-1 - later["doc"] % buckets, later)
@@ -88,7 +113,7 @@ def _candidates(seen, window: int, buckets: int):
 
 
 def _kept(window: int):
-    """(doc_id, text, lists of covered windows' starts) to the words that stay."""
+    """(doc_id, text, starts of covered windows) to the words that stay."""
 
     def run(batches):
         for batch in batches:
@@ -96,8 +121,8 @@ def _kept(window: int):
             for chunk in chunks(batch.column(1)):
                 change = np.zeros(len(chunk.hash) + 1, np.int64)
                 for r in np.flatnonzero(chunk.n_words >= window):
-                    if (lists := starts[chunk.first_row + int(r)].as_py()):
-                        at = np.unique(np.frombuffer(b"".join(lists), "<i4")) + chunk.first_word[r]
+                    if (covered := starts[chunk.first_row + int(r)]).is_valid:
+                        at = np.unique(np.frombuffer(covered.as_buffer(), "<i4")) + chunk.first_word[r]
                         change[at] += 1
                         change[at + window] -= 1
                 keep = np.cumsum(change[:-1]) == 0
@@ -136,13 +161,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     marks = spark.sparkContext.broadcast(seen)
     buckets = size // _BUCKET_BYTES + 1
 
-    def decide(bucket, records):
-        later = _split(records)[1] if bucket >= 0 else records
-        if len(later):
-            yield _by_document(later)
-
     found = source.select("doc", "tie", "text").mapInArrow(_candidates(marks, window, buckets), PACKED)
-    covered = (by_bucket(found, _RECORD, decide, _COVERED).groupBy(F.col("doc_id").alias("doc"), "tie")
-               .agg(F.collect_list("starts").alias("starts")))
+    later = by_bucket(found, _RECORD, _later_places(buckets), PACKED)
+    covered = by_bucket(later, _PLACE, _by_document, "doc long, tie long, starts binary")
     return (source.join(covered, ["doc", "tie"], "left").select("doc_id", "text", "starts")
             .mapInArrow(_kept(window), "doc_id long, n_words long, n_removed long, text string"))

@@ -166,7 +166,11 @@ def _pairs(percent: int):
     def close(x, y):
         return 100 * np.minimum(x["n"], y["n"]).astype(np.int64) >= percent * np.maximum(x["n"], y["n"]).astype(np.int64)
 
-    def work(_, found):
+    def work(buckets):
+        for _, found in buckets:
+            yield one(found)
+
+    def one(found):
         found = found[np.lexsort((mix(found["key"] ^ found["node"].view(np.uint64), 8), found["key"]))]
         new = np.ones(len(found), bool)
         new[1:] = (found["key"][1:] != found["key"][:-1]) | (found["node"][1:] != found["node"][:-1])
@@ -190,7 +194,7 @@ def _pairs(percent: int):
         pairs = np.unique(np.concatenate(out), axis=0) if out else np.zeros((0, 2), np.int64)
         _, size = np.unique(found["key"], return_counts=True)
         long = found[np.repeat(size, size) > SHORT]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([pairs[:, 0], long["key"].view(np.int64)])), pa.array(np.concatenate([pairs[:, 1], long["node"]])),
              pa.concat_arrays([pa.nulls(len(pairs), pa.int32()), pa.array(long["n"])])], ["a", "b", "n"])
 
