@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import repeats, similar
+from docketflow.llm import extract, language, nearest, repeats, similar
 from docketflow.sources.tables import read_table
 
 
@@ -18,3 +18,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of near duplicates that it belongs to."""
     return similar.similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", F.coalesce(part == 2, F.lit(False)).alias("held_out"))
+    model = language.fit(docs.where("not held_out"))
+    return language.identify(docs.drop("lang"), model).select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by inner product of components in 1/256ths, of every fiftieth vector."""
+    wide = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x.cast("double"))))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", wide.alias("values"))
+    return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract.extract(pages, extract.fit(pages)).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -157,6 +157,18 @@ def _entries(words: int, percent: int, border: int, common, buckets: int):
     return run
 
 
+def list_partners(frequent: np.ndarray, total: int, percent: int = PERCENT) -> float:
+    """Expected partners in the list of a shingle at the head of the order.
+
+    Heads take the rarest shingles first: those not among the ``frequent`` counts, taken to have
+    one partner each, then the least frequent ones.
+    """
+    count = np.concatenate([[1], np.sort(frequent)]).astype(float)
+    mass = np.concatenate([[max(0, total - frequent.sum())], count[1:]])
+    left = np.clip((100 - percent) / 100 * total - (np.cumsum(mass) - mass), 0, mass)
+    return float((left * count).sum() / max(left.sum(), 1))
+
+
 _PAIRS = "a long, b long, n int"
 
 
@@ -290,8 +302,7 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     often = often.assign(key=often["node"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
     common = spark.sparkContext.broadcast((often["key"].to_numpy(), often["n"].to_numpy(np.int64)))
     sizes = {r.n: r["count"] for r in profile.where("n > 0").groupBy("n").count().collect()}
-    partners = float((often["n"].astype(float) ** 2).sum() / max(1, sum(n * c for n, c in sizes.items())))
-    border = boundary(sizes, partners, percent)
+    border = boundary(sizes, list_partners(often["n"].to_numpy(np.int64), sum(n * c for n, c in sizes.items()), percent), percent)
 
     lists = cut_lineage(by_bucket(source.select("text").mapInArrow(_entries(words, percent, border, common, buckets), PACKED),
                                   _ENTRY, _pairs(percent), _PAIRS))
