@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import extract, language, nearest, repeats, similar
+from docketflow.llm import extract, grammar, language, nearest, packing, repeats, similar
+from docketflow.session import new_output_dir
 from docketflow.sources.tables import read_table
 
 
@@ -39,3 +40,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = read_table(spark, data_dir, "pages")
     return extract.extract(pages, extract.fit(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files, and read them back as counts and checksums."""
+    path = new_output_dir(spark, "token_files")
+    grammar.write(read_table(spark, data_dir, "documents"), path)
+    return grammar.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, like next to like."""
+    return packing.pack(read_table(spark, data_dir, "documents"))

@@ -49,9 +49,9 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
 class Chunk:
     """Some consecutive rows: their bytes, and each word's place, row and hash."""
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray, first_row: int, lower: bool):
-        self.data, self.first_row, self.rows = data, first_row, len(ends)
-        space = _SPACE[data]
+    def __init__(self, data: np.ndarray, ends: np.ndarray, first_row: int, lower: bool, space: np.ndarray = _SPACE):
+        self.data, self.ends, self.first_row, self.rows = data, ends, first_row, len(ends)
+        space = space[data]
         begins = np.concatenate([[0], ends[:-1]])
         inner = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(data))]
         word = ~space
@@ -71,8 +71,12 @@ class Chunk:
         value *= _power("up", _BASE, len(data))
         np.add.accumulate(value, out=value)
         sums = np.concatenate([np.zeros(1, np.uint64), value])
-        down = _power("down", _BASE_INVERSE, len(data))
-        self.hash = mix((sums[self.stop] - sums[self.start]) * down[self.start]) if len(data) else np.zeros(0, np.uint64)
+        self._sums, self._down = sums, _power("down", _BASE_INVERSE, len(data) + 1)
+        self.hash = self.spans(self.start, self.stop)
+
+    def spans(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The hash of the bytes from each start to its stop."""
+        return mix((self._sums[stop] - self._sums[start]) * self._down[start])
 
     def grams(self, n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """(first word, hash) of every run of ``n`` words within one row."""
@@ -88,8 +92,11 @@ class Chunk:
         return at, mix(total[at], n)
 
 
-def chunks(text: pa.Array, lower: bool = False) -> Iterator[Chunk]:
-    """The rows of a text column in order, cut into chunks; null is taken as empty."""
+def chunks(text: pa.Array, lower: bool = False, space: np.ndarray = _SPACE) -> Iterator[Chunk]:
+    """The rows of a text column in order, cut into chunks; null is taken as empty.
+
+    ``lower`` hashes A-Z like a-z.  ``space`` tells for each byte value if it separates words.
+    """
     if isinstance(text, pa.ChunkedArray):
         text = text.combine_chunks()
     text = text.cast(pa.large_string()).fill_null("")
@@ -101,5 +108,5 @@ def chunks(text: pa.Array, lower: bool = False) -> Iterator[Chunk]:
     row = 0
     while row < len(text):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield Chunk(data[offsets[row]:offsets[end]], offsets[row + 1:end + 1] - offsets[row], row, lower)
+        yield Chunk(data[offsets[row]:offsets[end]], offsets[row + 1:end + 1] - offsets[row], row, lower, space)
         row = end
