@@ -39,18 +39,18 @@ class Encoder:
         self._forget()
 
     def _forget(self):
-        self.known: dict[int, int] = {}
+        self.keys, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes of known words, and their places below
         self.begin, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
         self.ids, self.used = np.zeros(1 << 18, np.uint16), 0
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         found = [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         flat = np.concatenate(found)
         if flat.max(initial=0) > 0xFFFF:
             raise ValueError("token ids of more than 16 bits")
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        first = len(self.known)
+        first = len(self.keys)
         while first + len(keys) > len(self.begin):
             self.begin, self.size = np.concatenate([self.begin, np.zeros_like(self.begin)]), np.concatenate([self.size, np.zeros_like(self.size)])
         sizes = np.array([len(f) for f in found])
@@ -58,7 +58,12 @@ class Encoder:
         self.size[first:first + len(keys)] = sizes
         self.ids[self.used:self.used + len(flat)] = flat
         self.used += len(flat)
-        self.known.update(zip(keys, range(first, first + len(keys))))
+        place = np.searchsorted(self.keys, keys)
+        self.keys, self.entry = np.insert(self.keys, place, keys), np.insert(self.entry, place, np.arange(first, first + len(keys)))
+
+    def _knows(self, keys: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.keys, keys)
+        return np.append(self.keys, np.uint64(0))[place] == keys if len(self.keys) else np.zeros(len(keys), bool)
 
     def encode(self, chunk: Chunk, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunk's rows (whose ``texts`` it was made of), and how many each row has."""
@@ -79,14 +84,13 @@ class Encoder:
         keep = start < stop
         start, stop, row = start[keep], stop[keep], row[keep]
         keys, at, place = np.unique(chunk.spans(start, stop), return_index=True, return_inverse=True)
-        if len(self.known) > _REMEMBERED:
+        if len(self.keys) > _REMEMBERED:
             self._forget()
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        new = np.flatnonzero(~self._knows(keys))
+        if len(new):
             data = chunk.data
-            self._learn([keys[i] for i in new], [data[a:b].tobytes().decode() for a, b in zip(start[at[new]], stop[at[new]])])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
+            self._learn(keys[new], [data[a:b].tobytes().decode() for a, b in zip(start[at[new]], stop[at[new]])])
+        entry = self.entry[np.searchsorted(self.keys, keys)][place]
         size = self.size[entry].astype(np.int64)
         ends = np.cumsum(size)
         source = np.repeat(self.begin[entry] - (ends - size), size)
