@@ -29,37 +29,40 @@ _SHARD = "first_doc long, part int, tokens long, doc_ids binary, doc_null binary
 def compress(ids: np.ndarray, sizes: np.ndarray, size_of_vocabulary: int = 50257) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(rules, symbols, symbols of each document); no rule spans two documents."""
     symbols, next_symbol, rules = ids.astype(np.uint16), size_of_vocabulary, []
-    doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    last = np.zeros(len(symbols), bool)  # of its document
+    last[np.cumsum(sizes)[sizes > 0] - 1] = True
+    slot_of = lambda pair: (pair * np.uint32(0x9E3779B1)) >> np.uint32(12)
     for _ in range(ROUNDS):
         pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
-        inside = doc[:-1] == doc[1:]
-        found, count = np.unique(pairs[inside], return_counts=True)
+        found, count = np.unique(pairs[~last[:-1]], return_counts=True)
         room = min(RULES, (1 << 16) - next_symbol)
         best = np.argsort(-count, kind="stable")[:room]
         best = found[best[count[best] >= LEAST]]
         if not len(best):
             break
-        slot = (best * np.uint32(0x9E3779B1)) >> np.uint32(12)
-        _, one = np.unique(slot, return_index=True)  # of pairs that share a slot one waits for a later pass
-        best, slot = best[one], slot[one]
-        rule = np.full(1 << 20, -1, np.int32)
-        rule[slot] = np.arange(len(best))
-        chosen = rule[(pairs * np.uint32(0x9E3779B1)) >> np.uint32(12)]
-        hit = inside & (chosen >= 0)
-        hit[hit] = best[chosen[hit]] == pairs[hit]
+        _, one = np.unique(slot_of(best), return_index=True)  # of pairs that share a slot one waits for a later pass
+        best = best[one]
+        pair_at, rule_at = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.uint16)
+        pair_at[0] = 1  # no pair of slot 0
+        pair_at[slot_of(best)], rule_at[slot_of(best)] = best, np.arange(len(best))
+        hit = pair_at[slot_of(pairs)] == pairs
+        hit &= ~last[:-1]
         # of overlapping hits every second one stands, counted from the left
         at = np.flatnonzero(hit)
         new_run = np.ones(len(at), bool)
         new_run[1:] = at[1:] != at[:-1] + 1
         begin = at[np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))]
         at = at[(at - begin) % 2 == 0]
-        symbols[at] = next_symbol + chosen[at]
+        symbols[at] = next_symbol + rule_at[slot_of(pairs[at])]
+        last[at] = last[at + 1]
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
-        symbols, doc = symbols[stays], doc[stays]
+        symbols, last = symbols[stays], last[stays]
         rules.append(np.stack([best >> np.uint32(16), best & np.uint32(0xFFFF)], 1).astype(np.uint16))
         next_symbol += len(best)
-    return np.concatenate(rules) if rules else np.zeros((0, 2), np.uint16), symbols, np.bincount(doc, minlength=len(sizes)).astype(np.int32)
+    of = np.zeros(len(sizes), np.int32)
+    of[sizes > 0] = np.diff(np.flatnonzero(last), prepend=-1)
+    return np.concatenate(rules) if rules else np.zeros((0, 2), np.uint16), symbols, of
 
 
 def lengths(rules: np.ndarray, size_of_vocabulary: int = 50257) -> np.ndarray:

@@ -8,6 +8,7 @@ the white space before it, and a word met again costs a look-up.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from docketflow.llm.words import Chunk
 VOCABULARY = "byte_bpe_50k.json"
 #: Words whose ids a worker keeps.
 _REMEMBERED = 1 << 21
+#: New words encoded in one call, where each is led by white space.
+_TOGETHER = 256
 # White space of Unicode that separates no words here; a text with any is encoded in one piece.
 _OTHER_SPACE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
@@ -36,6 +39,10 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        known = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(known.values()) + 1, np.int64)
+        for token, i in known.items():  # byte-level tokens are written with one character a byte
+            self.bytes_of[i] = len(token)
         self._forget()
 
     def _forget(self):
@@ -43,9 +50,16 @@ class Encoder:
         self.begin, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
         self.ids, self.used = np.zeros(1 << 18, np.uint16), 0
 
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        flat = np.concatenate(found)
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words many at a time; the ids' lengths in bytes tell where each word ends."""
+        alone = np.fromiter((w[0] not in b" \t\n\v\f\r" or w[-1] in b" \t\n\v\f\r" for w in words), bool, len(words))
+        order = np.argsort(~alone, kind="stable")
+        keys, words, single = keys[order], [words[i] for i in order], int(alone.sum())
+        texts = words[:single] + [b"".join(words[i:i + _TOGETHER]) for i in range(single, len(words), _TOGETHER)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(found), np.int64)
+        ends = np.searchsorted(np.cumsum(self.bytes_of[flat]), np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))) + 1
+        sizes = np.diff(ends, prepend=0)
         if flat.max(initial=0) > 0xFFFF:
             raise ValueError("token ids of more than 16 bits")
         while self.used + len(flat) > len(self.ids):
@@ -53,13 +67,13 @@ class Encoder:
         first = len(self.keys)
         while first + len(keys) > len(self.begin):
             self.begin, self.size = np.concatenate([self.begin, np.zeros_like(self.begin)]), np.concatenate([self.size, np.zeros_like(self.size)])
-        sizes = np.array([len(f) for f in found])
         self.begin[first:first + len(keys)] = self.used + np.cumsum(sizes) - sizes
         self.size[first:first + len(keys)] = sizes
         self.ids[self.used:self.used + len(flat)] = flat
         self.used += len(flat)
-        place = np.searchsorted(self.keys, keys)
-        self.keys, self.entry = np.insert(self.keys, place, keys), np.insert(self.entry, place, np.arange(first, first + len(keys)))
+        order = np.argsort(keys)
+        place = np.searchsorted(self.keys, keys[order])
+        self.keys, self.entry = np.insert(self.keys, place, keys[order]), np.insert(self.entry, place, first + order)
 
     def _knows(self, keys: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.keys, keys)
@@ -68,15 +82,14 @@ class Encoder:
     def encode(self, chunk: Chunk, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunk's rows (whose ``texts`` it was made of), and how many each row has."""
         begins = np.concatenate([[0], chunk.ends[:-1]])
-        stop = np.concatenate([chunk.stop, chunk.ends])  # each word with what leads it, then the white space at a row's end
-        row = np.concatenate([chunk.row, np.arange(chunk.rows)])
+        # each word with what leads it, then the white space at a row's end
+        stop = np.insert(chunk.stop, chunk.first_word[1:], chunk.ends)
+        row = np.repeat(np.arange(chunk.rows), chunk.n_words + 1)
         odd = pc.match_substring_regex(texts, _OTHER_SPACE).fill_null(False).to_numpy(zero_copy_only=False)
         if odd.any():
             keep = ~odd[row]
-            keep[len(chunk.stop):] = True
+            keep[np.cumsum(chunk.n_words + 1) - 1] = True
             stop, row = stop[keep], row[keep]
-        order = np.lexsort((stop, row))
-        stop, row = stop[order], row[order]
         start = np.empty_like(stop)
         start[1:] = stop[:-1]
         first = np.searchsorted(row, np.arange(chunk.rows))
@@ -89,7 +102,7 @@ class Encoder:
         new = np.flatnonzero(~self._knows(keys))
         if len(new):
             data = chunk.data
-            self._learn(keys[new], [data[a:b].tobytes().decode() for a, b in zip(start[at[new]], stop[at[new]])])
+            self._learn(keys[new], [data[a:b].tobytes() for a, b in zip(start[at[new]], stop[at[new]])])
         entry = self.entry[np.searchsorted(self.keys, keys)][place]
         size = self.size[entry].astype(np.int64)
         ends = np.cumsum(size)
