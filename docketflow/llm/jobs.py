@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import extract, grammar, language, nearest, packing, repeats, similar
+from docketflow.llm import decontaminate, extract, grammar, language, licenses, nearest, packing, repeats, similar, surrogates
 from docketflow.session import new_output_dir
 from docketflow.sources.tables import read_table
 
@@ -52,3 +52,19 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, like next to like."""
     return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and credentials replaced by surrogates."""
+    found = surrogates.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), surrogates.key_of(spark))
+    return found.select("row.doc_id", "text", "n_replaced")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents: which licence, where, and how much of its wording."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, with place and similarity."""
+    return decontaminate.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
