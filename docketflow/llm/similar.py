@@ -6,11 +6,11 @@ reach the threshold must share shingles at the head of that order.  Small sets e
 the two-shingle subsets of their head, large sets scan the inverted list of each shingle
 in it; the size at which one gives way to the other is the one with the least cost.
 
-Links are needed only to know what is reachable.  Short lists give all their pairs.  In a
-long list each member first meets only its neighbours in a random order; once those links
-have joined the list's members into components, just pairs across components are
-left.  An exact bound from parity signatures drops most unlinked pairs, and the shingle
-sets themselves decide the rest.
+Links are needed only to know what is reachable, so a list never gives all its pairs.  First each
+member meets its neighbour in a random order; the links found join the members into
+components.  Then each member outside the list's largest component meets the nearest member of another
+one, and at last all pairs across components that are left.  An exact bound from parity signatures
+drops most unlinked pairs, and the shingle sets themselves decide the rest.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from docketflow.session import cut_lineage
 
 WORDS = 5
 PERCENT = 80
-#: Longest list of which all pairs are taken at once.
-SHORT = 64
 #: At most so many of the most frequent shingles are told to all tasks (16 bytes each).
 FREQUENT = 1 << 19
 #: A frequent shingle's list is dealt out in parts of about this many sets.
@@ -37,7 +35,7 @@ _PART = 50_000
 _BUCKET_BYTES = 1 << 22
 _HELD = 1 << 22
 _SIGNATURE_BITS = 1024
-_ENTRY = np.dtype([("key", "<u8"), ("node", "<i8"), ("n", "<i4")])
+_ENTRY = np.dtype([("key", "<u8"), ("node", "<i8"), ("n", "<i4"), ("whole", "u1")])
 
 
 def shingle_sets(chunk: Chunk, words: int = WORDS) -> list[np.ndarray]:
@@ -151,6 +149,7 @@ def _entries(words: int, percent: int, border: int, common, buckets: int):
                     parts.append(np.concatenate(often) // _PART + 1)
                 if found:
                     entry, part = np.concatenate(found), np.concatenate(parts).astype(np.uint64)
+                    entry["whole"] = part == 1
                     salt = mix(entry["key"] ^ entry["node"].view(np.uint64), 5) % part
                     yield pack((mix(entry["key"] + salt, 6) % np.uint64(buckets)).astype(np.int64), entry)
 
@@ -173,78 +172,83 @@ _PAIRS = "a long, b long, n int"
 
 
 def _pairs(percent: int):
-    """Pairs (a, b, null) of a bucket's lists, and the entries (key, node, n) of its long ones."""
-
-    def close(x, y):
-        return 100 * np.minimum(x["n"], y["n"]).astype(np.int64) >= percent * np.maximum(x["n"], y["n"]).astype(np.int64)
-
-    def work(buckets):
-        for _, found in buckets:
-            yield one(found)
+    """Neighbours (a, b, null) in a bucket's lists, and the entries (list, node, n) of those with more than two members."""
 
     def one(found):
-        found = found[np.lexsort((mix(found["key"] ^ found["node"].view(np.uint64), 8), found["key"]))]
+        found = found[np.lexsort((mix(found["node"].view(np.uint64), 8), found["key"]))]
         new = np.ones(len(found), bool)
         new[1:] = (found["key"][1:] != found["key"][:-1]) | (found["node"][1:] != found["node"][:-1])
         found = found[new]
-        _, size = np.unique(found["key"], return_counts=True)
-        size = np.repeat(size, size)
-        out = []
-        x = found[size > 1]
-        size = size[size > 1]
-        for step in range(1, SHORT):
-            if step == 2:
-                x = x[size <= SHORT]
-            if step >= len(x):
-                break
-            p, q = x[:-step], x[step:]
-            same = p["key"] == q["key"]
-            if not same.any():
-                break
-            same &= close(p, q)
-            out.append(np.stack([np.minimum(p["node"], q["node"])[same], np.maximum(p["node"], q["node"])[same]], 1))
-        pairs = np.unique(np.concatenate(out), axis=0) if out else np.zeros((0, 2), np.int64)
-        _, size = np.unique(found["key"], return_counts=True)
-        long = found[np.repeat(size, size) > SHORT]
+        p, q = found[:-1], found[1:]
+        near = (p["key"] == q["key"]) & (100 * np.minimum(p["n"], q["n"]).astype(np.int64) >= percent * np.maximum(p["n"], q["n"]).astype(np.int64))
+        pairs = np.unique(np.stack([np.minimum(p["node"], q["node"])[near], np.maximum(p["node"], q["node"])[near]], 1), axis=0)
+        _, first, size = np.unique(found["key"], return_index=True, return_counts=True)
+        # lists with the same members are one; a part of a list that was dealt out keeps the list's name
+        name = mix(np.add.reduceat(mix(found["node"].view(np.uint64), 10), first) + size.astype(np.uint64)) if len(found) else first.astype(np.uint64)
+        name = np.where(found["whole"][first] == 1, name, found["key"][first])
+        _, chosen = np.unique(name, return_index=True)
+        chosen = chosen[(size[chosen] > 2) | (found["whole"][first[chosen]] == 0)]
+        keep = np.repeat(np.isin(np.arange(len(size)), chosen), size)
+        more, name = found[keep], np.repeat(name, size)[keep]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([pairs[:, 0], long["key"].view(np.int64)])), pa.array(np.concatenate([pairs[:, 1], long["node"]])),
-             pa.concat_arrays([pa.nulls(len(pairs), pa.int32()), pa.array(long["n"])])], ["a", "b", "n"])
+            [pa.array(np.concatenate([pairs[:, 0], name.view(np.int64)])), pa.array(np.concatenate([pairs[:, 1], more["node"]])),
+             pa.concat_arrays([pa.nulls(len(pairs), pa.int32()), pa.array(more["n"])])], ["a", "b", "n"])
+
+    def work(buckets):
+        for _, found in buckets:
+            yield one(found)
 
     return work
 
 
-def _across(percent: int):
-    """Pairs of different components within each long list; rows come sorted by key."""
+def _across(percent: int, nearest: bool):
+    """Pairs of different components within each list, within the bound; rows come sorted by list.
+
+    ``nearest`` takes for each member outside the largest component only the partner with the closest signature.
+    """
 
-    def pairs(rows):
-        key, node, n, root = rows
+    def pairs(node, n, root, signature):
         _, label, size = np.unique(root, return_inverse=True, return_counts=True)
         rank = np.argsort(np.argsort(size, kind="stable"))[label]
-        for i in np.flatnonzero(rank < len(size) - 1):
-            other = (rank > rank[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
-            if other.any():
-                yield np.stack([np.minimum(node[other], node[i]), np.maximum(node[other], node[i])], 1)
+        rows = np.flatnonzero(rank < len(size) - 1)
+        step = max(1, (1 << 15) // len(node))
+        for i in (rows[k:k + step, None] for k in range(0, len(rows), step)):
+            differ = np.bitwise_count(signature[i] ^ signature[None]).sum(2, dtype=np.int64)
+            near = ((rank > rank[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])) & (differ * (100 + percent) <= (n + n[i]) * (100 - percent)))
+            if nearest:
+                best = np.where(near, differ, 1 << 40).argmin(1)[:, None]
+                near &= np.arange(len(node)) == best
+            a, b = np.nonzero(near)
+            if len(a):
+                a = i[a, 0]
+                yield np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])], 1)
 
     def flush(out):
         found = np.unique(np.concatenate(out), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     def run(batches):
-        rest, out = np.zeros((4, 0), np.int64), []
+        held, out, n = None, [], 0
         for batch in [*batches, None]:
-            if batch is not None:
-                rest = np.concatenate([rest, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])], 1)
-            if not rest.shape[1]:
+            if batch is not None and batch.num_rows:
+                new = [batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)]
+                new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(batch.num_rows, -1))
+                held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            if held is None or not len(held[0]):
                 continue
-            cuts = np.concatenate([[0], np.flatnonzero(rest[0, 1:] != rest[0, :-1]) + 1, [rest.shape[1]]])
-            whole = cuts if batch is None else cuts[:-1]
-            for a, b in zip(whole[:-1], whole[1:]):
-                for found in pairs(rest[:, a:b]):
+            cuts = np.concatenate([[0], np.flatnonzero(held[0][1:] != held[0][:-1]) + 1, [len(held[0])]])
+            cuts = cuts if batch is None else cuts[:-1]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                for found in pairs(*(x[a:b] for x in held[1:])):
                     out.append(found)
-                    if sum(map(len, out[-1:])) and len(out) >= 4096:
-                        yield flush(out)
-                        out = []
-            rest = rest[:, whole[-1]:]
+                    n += len(found)
+                    if n >= 1 << 18:
+                        out = [np.unique(np.concatenate(out), axis=0)]
+                        n = len(out[0])
+                        if n >= 1 << 17:
+                            yield flush(out)
+                            out, n = [], 0
+            held = [x[cuts[-1]:] for x in held]
         if out:
             yield flush(out)
 
@@ -322,16 +326,21 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(words, percent), "a long, b long"))
 
-    roots = components(verify(lists.where("n is null").select("a", "b")))
-    long = (lists.where("n is not null").select(F.col("a").alias("key"), F.col("b").alias("node"), "n")
-            .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mixed = long.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    rest = cut_lineage(long.join(mixed, "key", "left_semi").select("key", "node", F.col("n").cast("long"), "root").repartition("key")
-                       .sortWithinPartitions("key").mapInArrow(_across(percent), "a long, b long").distinct())
-    if not rest.isEmpty():
-        more = verify(rest)
-        if not more.isEmpty():
-            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    tried = lists.where("n is null").select("a", "b").distinct()
+    links = verify(tried)
+    roots = components(links)
+    members = cut_lineage(lists.where("n is not null").select(F.col("a").alias("list"), F.col("b").alias("node"), "n").distinct())
+    for nearest in (True, False):
+        now = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = now.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("list")
+        rest = (now.join(mixed, "list", "left_semi").join(sets.select("node", "signature"), "node")
+                .select("list", "node", F.col("n").cast("long"), "root", "signature").repartition("list").sortWithinPartitions("list")
+                .mapInArrow(_across(percent, nearest), "a long, b long").distinct())
+        rest = cut_lineage(rest.join(tried, ["a", "b"], "left_anti"))
+        if rest.isEmpty():
+            break
+        links = links.union(verify(rest))
+        roots, tried = components(links), tried.union(rest)
     member = profile.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = member.where("node is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (member.join(first, "root", "left")

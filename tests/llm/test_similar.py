@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from docketflow.llm import similar
 
 
@@ -45,8 +47,9 @@ def made_up_docs(seed):
     return docs
 
 
-def test_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(similar, "SHORT", 5)
+@pytest.mark.parametrize("part", [50_000, 8])
+def test_equals_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(similar, "_PART", part)
     docs = made_up_docs(1)
     df = spark.createDataFrame([(i, t, 0, "x") for i, t in docs], "doc_id long, text string, node int, root string").repartition(4)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_texts(df).collect()}
