@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.llm.sampling import about
+from docketflow.session import cut_lineage
 
 UNKNOWN = "und"
 #: Labelled texts that a model is fitted on, at most (about; all if there are fewer).
 SAMPLE = 20_000
-#: Words and n-grams that a model keeps, the most frequent first.
+#: Words and n-grams that a model keeps, at most: all that occur often enough.
 FEATURES = 400_000
 LONGEST = 5
 #: Scores that a task keeps for words met before.
@@ -52,14 +53,13 @@ def _count(batches):
 class Model:
     """Languages, and each known feature's log frequency in each of them."""
 
-    def __init__(self, counts):
-        self.langs = sorted(set(counts["lang"]))
-        self.row: dict[str, int] = {}
-        at = {lang: i for i, lang in enumerate(self.langs)}
-        for feature in counts["feature"]:
-            self.row.setdefault(feature, len(self.row))
+    def __init__(self, counts: pa.Table):
+        self.langs = sorted(counts["lang"].unique().to_pylist())
+        features = counts["feature"].combine_chunks().dictionary_encode() if len(counts) else pa.array([], pa.string()).dictionary_encode()
+        self.row: dict[str, int] = {f: i for i, f in enumerate(features.dictionary.to_pylist())}
         table = np.zeros((len(self.row), len(self.langs)))
-        np.add.at(table, (counts["feature"].map(self.row).to_numpy(int), counts["lang"].map(at).to_numpy(int)), counts["n"])
+        column = np.array([self.langs.index(lang) for lang in counts["lang"].to_pylist()], int)
+        np.add.at(table, (features.indices.to_numpy(), column), counts["n"].to_numpy())
         kind = np.array([int(f[0]) if f[0].isdigit() else 0 for f in self.row])
         for k in range(LONGEST + 1):
             rows = kind == k
@@ -106,9 +106,15 @@ class _Scores(dict):
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from the rows of ``labelled`` (text, lang) in which neither is null."""
     rows = about(labelled.select("lang", "text").dropna(), sample, "text")
-    counts = (rows.mapInArrow(_count, "lang string, feature string, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "feature", "lang").limit(FEATURES))
-    return Model(counts.toPandas())
+    counts = cut_lineage(rows.mapInArrow(_count, "lang string, feature string, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+    # counts above 100,000 are told apart no further here: there are few
+    total, least = 0, 1
+    for r in counts.groupBy(F.least("n", F.lit(100_000)).alias("times")).count().orderBy(F.desc("times")).collect():
+        total += r["count"]
+        if total > FEATURES:
+            least = r.times + 1
+            break
+    return Model(counts.where(F.col("n") >= least).toArrow())
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
