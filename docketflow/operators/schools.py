@@ -72,9 +72,10 @@ def shuffled_ids(rows: DataFrame, seed: int = 7, ranges: dict | None = None) ->
     w_num = Window.partitionBy("level").orderBy(F.xxhash64(F.lit(seed), "level", "_num"), "_num")
     numbers = numbers.withColumn("_r", F.row_number().over(w_num))
     sizes = numbers.groupBy("level").agg(F.max("_size").alias("_size"))
-    checked = ranked.join(F.broadcast(sizes), "level", "left").withColumn(
-        "_ok", F.when(F.col("_size").isNull() | (F.col("_r") > F.col("_size")),
-                      F.raise_error(F.concat(F.lit("more rows than public ids at level "), F.col("level")))))
-    out = checked.join(numbers.drop("_size"), ["level", "_r"])
+    # the check is a filter, which Spark never leaves out
+    too_many = F.col("_size").isNull() | (F.col("_r") > F.col("_size"))
+    error = F.raise_error(F.concat(F.lit("more rows than public ids at level "), F.col("level"))).cast("boolean")
+    checked = ranked.join(sizes, "level", "left").filter(F.when(too_many, error).otherwise(F.lit(True)))
+    out = checked.join(numbers.drop("_size"), ["level", "_r"], "left")
     return out.select("level", "source", "id",
                       F.concat("_prefix", F.lpad((F.col("_num") % 1000).cast("string"), 3, "0")).alias("public_id"))

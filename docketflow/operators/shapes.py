@@ -45,12 +45,21 @@ def snap(col: Column) -> Column:
     return F.round(col, SNAP_DECIMALS)
 
 
+def clean_rings(geom: str) -> Column:
+    """The polygons with every ring closed and without vertices that repeat the one before."""
+    def clean(ring):
+        verts = F.filter(ring, lambda v, i: (i == 0) | (v != F.get(ring, i - 1)))
+        return F.when((F.size(verts) > 0) & (F.get(verts, F.lit(0)) != F.element_at(verts, -1)),
+                      F.concat(verts, F.slice(verts, 1, 1))).otherwise(verts)
+    return F.transform(geom, lambda polygon: F.transform(polygon, clean))
+
+
 # ---------------------------------------------------------------------------
 # Simplification
 
 def simplify(layer: DataFrame, keys: list[str], keep: float = 0.2, geom: str = "geometry",
-             group: str | None = "layer") -> DataFrame:
-    """Drop about (1 - keep) of the removable vertices of each layer, smallest effective
+             group: str | list[str] | None = "layer") -> DataFrame:
+    """Drop about (1 - keep) of the removable vertices of each layer (or ``group``), smallest effective
     triangle first (one pass of the Visvalingam-Whyatt measure).
 
     A vertex is pinned when the polygons that use it see different neighbours (a
@@ -81,7 +90,7 @@ def simplify(layer: DataFrame, keys: list[str], keep: float = 0.2, geom: str = "
     if not group:
         v = v.withColumn("_all", F.lit(1))
         group = "_all"
-    grp = [group]
+    grp = [group] if isinstance(group, str) else group
     per_vertex = v.groupBy(*grp, "x", "y").agg(
         (F.countDistinct("_pair") > 1).alias("_junction"), F.bool_or(F.col("seq") == 0).alias("_start"))
     v = v.join(per_vertex, grp + ["x", "y"])

@@ -104,7 +104,7 @@ def polygons_intersecting(layer: DataFrame, region: DataFrame, key: str, region_
     containing, contained, or touching along an edge or at a vertex.
 
     Edges of both sides meet in shared grid cells; pairs whose boundaries never meet are
-    caught by testing one vertex of each polygon against the other.
+    caught by testing one vertex of every part of each polygon against the other.
     """
     a = layer.select(F.col(key).alias("_a"), geom)
     b = region.select(F.col(region_key).alias("_b"), geom)
@@ -117,13 +117,13 @@ def polygons_intersecting(layer: DataFrame, region: DataFrame, key: str, region_
     meet = geo.segments_meet("ax1", "ay1", "ax2", "ay2", "bx1", "by1", "bx2", "by2")
     by_edges = ea.join(eb, ["cx", "cy"]).filter(meet).select("_a", "_b")
 
-    def first_vertex(df, k):
-        v = F.element_at(F.element_at(F.element_at(F.col(geom), 1), 1), 1)
-        return df.select(k, v[0].alias("lon"), v[1].alias("lat"))
+    def first_vertices(df, k):
+        v = F.get(F.get("_part", F.lit(0)), F.lit(0))
+        return df.select(k, F.explode(geom).alias("_part")).select(k, v[0].alias("lon"), v[1].alias("lat")).filter("lon is not null")
 
-    a_in_b = (first_vertex(a, "_a").join(point_memberships(first_vertex(a, "_a"), b, "_b", cell=cell, geom=geom),
+    a_in_b = (first_vertices(a, "_a").join(point_memberships(first_vertices(a, "_a"), b, "_b", cell=cell, geom=geom),
                                          ["lon", "lat"]).select("_a", "_b"))
-    b_in_a = (first_vertex(b, "_b").join(point_memberships(first_vertex(b, "_b"), a, "_a", cell=cell, geom=geom),
+    b_in_a = (first_vertices(b, "_b").join(point_memberships(first_vertices(b, "_b"), a, "_a", cell=cell, geom=geom),
                                          ["lon", "lat"]).select("_a", "_b"))
     pairs = by_edges.unionByName(a_in_b).unionByName(b_in_a).distinct()
     return pairs.select(F.col("_a").alias(key), F.col("_b").alias(region_key))

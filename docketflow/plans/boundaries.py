@@ -18,6 +18,10 @@ from docketflow.sources.writers import write_feature_collections, write_parquet
 KEYS = ["layer", "vintage", "id"]
 
 
+# GeoJSON properties keep their key where a value is missing.
+WITH_NULLS = {"ignoreNullFields": "false"}
+
+
 def _bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "boundaries")
 
@@ -96,9 +100,10 @@ def layer_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     polygons with a self-crossing ring."""
     b = _bounds(spark, data_dir)
     areas = geo.polygon_areas(b, KEYS)
-    checks = geo.ring_checks(b, KEYS).select(*KEYS, "self_crossing")
-    return (areas.join(checks, KEYS)
-                 .select(*KEYS, F.when(~F.col("self_crossing"), F.col("area_m2")).alias("area_m2")))
+    crossing = geo.ring_checks(b, KEYS).filter("self_crossing").select(*KEYS, "self_crossing")
+    # a ring without extent has no edges, and so no area to join
+    return (b.select(*KEYS).distinct().join(areas, KEYS, "left").join(crossing, KEYS, "left")
+             .select(*KEYS, F.when(F.col("self_crossing").isNull(), F.coalesce("area_m2", F.lit(0.0))).alias("area_m2")))
 
 
 LAYER_AREAS_SQL = f"""
@@ -109,8 +114,9 @@ pr AS (SELECT layer, vintage, id, pi, ri,
         sum((radians(x1) * 6371008.8) * (sin(radians(y2)) * 6371008.8) - (radians(x2) * 6371008.8) * (sin(radians(y1)) * 6371008.8)) / 2 AS sa
       FROM pe GROUP BY ALL),
 pa AS (SELECT layer, vintage, id, sum(CASE WHEN ri = 1 THEN abs(sa) ELSE -abs(sa) END) AS area FROM pr GROUP BY ALL)
-SELECT pa.layer, pa.vintage, pa.id, CASE WHEN NOT chk.self_crossing THEN pa.area END AS area_m2
-FROM pa JOIN chk USING (layer, vintage, id)
+SELECT b.layer, b.vintage, b.id, CASE WHEN coalesce(NOT chk.self_crossing, true) THEN coalesce(pa.area, 0) END AS area_m2
+FROM (SELECT DISTINCT layer, vintage, id FROM boundaries) b
+LEFT JOIN pa USING (layer, vintage, id) LEFT JOIN chk USING (layer, vintage, id)
 """
 
 
@@ -140,7 +146,7 @@ def feature_json(layer: DataFrame) -> DataFrame:
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct("id", "name").alias("properties"),
-        F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry")))
+        F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry")), WITH_NULLS)
     return layer.select("layer", "id", feature.alias("feature"))
 
 
@@ -190,7 +196,7 @@ def simplify_layer(spark: SparkSession, data_dir: str, keep: float = 0.2) -> Dat
     """Map layers with about four fifths of removable vertices dropped, shared borders
     kept shared.  The precinct layer is published unsimplified."""
     b = _bounds(spark, data_dir)
-    simple = shapes.simplify(b.filter(F.col("layer") != "precinct"), KEYS, keep)
+    simple = shapes.simplify(b.filter(F.col("layer") != "precinct"), KEYS, keep, group=["layer", "vintage"])
     return simple.unionByName(b.filter(F.col("layer") == "precinct")).select(*KEYS, "name", "srid", "geometry")
 
 
@@ -213,7 +219,7 @@ def school_boundary_layers(spark: SparkSession, data_dir: str, seed: int = 7) ->
     feats = out.select(F.col("level").alias("layer"), "id", F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct("unique_id", "public_id", F.col("name").alias("schoolname"), "source").alias("properties"),
-        F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry"))).alias("feature"))
+        F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry")), WITH_NULLS).alias("feature"))
     combined = feats.withColumn("layer", F.lit("combined")).withColumn("id", F.concat_ws(":", "feature", "id"))
     write_feature_collections(feats.unionByName(combined), new_output_dir(spark, "school_layers"))
     return out.select("level", "source", "id", "name", "unique_id", "public_id")
@@ -235,23 +241,24 @@ def demographic_layers(spark: SparkSession, data_dir: str, year: int = census_op
     inter = census_ops.interpolate(weights, tract_wide, compat=True, target=["target_layer", "target_id"])
     rates = own.unionByName(inter.withColumnRenamed("target_id", "id").withColumnRenamed("target_layer", "level"))
     rates = rates.withColumnRenamed("level", "layer")
-    polys = b.filter(F.col("layer").isin(*(census_ops.CENSUS_LEVELS + targets)))
-    valid = geo.ring_checks(polys, ["layer", "id"]).filter(F.col("valid")).select("layer", "id")
-    polys = cut_lineage(polys.join(valid, ["layer", "id"], "left_semi"))
-    simple = shapes.simplify(polys.filter(F.col("layer") != "precinct"), KEYS).unionByName(
-        polys.filter(F.col("layer") == "precinct"))
-    labels = geo.label_points(polys.select("layer", "id", "geometry"), ["layer", "id"])
-    layers = cut_lineage(simple.join(rates, ["layer", "id"]).join(
+    polys = cut_lineage(b.filter(F.col("layer").isin(*(census_ops.CENSUS_LEVELS + targets))).withColumn("geometry", shapes.clean_rings("geometry")))
+    # outlines that cross themselves stay as they are, without a label point
+    faulty = geo.ring_checks(polys, ["layer", "id"]).filter(~F.col("valid")).select("layer", "id")
+    sound = cut_lineage(polys.join(faulty, ["layer", "id"], "left_anti"))
+    simple = (shapes.simplify(sound.filter(F.col("layer") != "precinct"), KEYS, group=["layer", "vintage"])
+              .unionByName(sound.filter(F.col("layer") == "precinct")).unionByName(polys.join(faulty, ["layer", "id"], "left_semi"), allowMissingColumns=True))
+    labels = geo.label_points(sound.select("layer", "id", "geometry"), ["layer", "id"])
+    layers = cut_lineage(simple.join(rates, ["layer", "id"], "left").join(
         labels.withColumnRenamed("lon", "label_lon").withColumnRenamed("lat", "label_lat"), ["layer", "id"], "left"))
     props = F.struct("id", "name", *census_ops.INDICATORS)
     root = new_output_dir(spark, "demographic_layers")
     poly_feats = layers.select("layer", "id", F.to_json(F.struct(
         F.lit("Feature").alias("type"), props.alias("properties"),
-        F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry"))).alias("feature"))
-    point_feats = layers.select("layer", "id", F.to_json(F.struct(
+        F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry")), WITH_NULLS).alias("feature"))
+    point_feats = layers.filter("label_lon is not null").select("layer", "id", F.to_json(F.struct(
         F.lit("Feature").alias("type"), F.struct("id", "name", "pop", "rhh").alias("properties"),
         F.struct(F.lit("Point").alias("type"), F.array("label_lon", "label_lat").alias("coordinates")).alias("geometry")
-    )).alias("feature"))
+    ), WITH_NULLS).alias("feature"))
     write_feature_collections(poly_feats, f"{root}/polygons")
     write_feature_collections(point_feats, f"{root}/points")
     return layers.select("layer", "id", "name", *census_ops.INDICATORS, "label_lon", "label_lat")

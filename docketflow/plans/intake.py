@@ -66,7 +66,7 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> Da
         text.title_case("def_address1").alias("df_address"), F.col("def_address2").alias("df_addnum"),
         text.title_case(blank_city("def_city")).alias("df_city"), F.col("def_state").alias("df_state"),
         F.col("def_zip").alias("df_zip"), text.clean_phone("def_phone").alias("df_phone"),
-        amount.alias("amount"), text.amount_filed(amount).alias("amount_filed"))
+        amount.alias("amount"), text.amount_filed(text.strip_commas("monetary_amount")).alias("amount_filed"))
     # the collapsed batch feeds several matching passes; compute it once
     c = cut_lineage(c)
     dictionary_city = dictionary.filter(F.col("list_name") == "city").select("ordinal", "value")
@@ -92,8 +92,9 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> Da
 def renormalize(master: DataFrame) -> DataFrame:
     """Re-apply the master's text rules to every row (old and new)."""
     return (master.withColumn("court", text.normalize_court("court"))
-                  .withColumn("appearance_time", F.coalesce(dates.normalize_time("appearance_time"),
-                                                            F.col("appearance_time")))
+                  .withColumn("appearance_time", dates.normalize_time("appearance_time"))
+                  .withColumn("plaintiff_name", text.title_case("plaintiff_name"))
+                  .withColumn("defendant_name", text.title_case("defendant_name"))
                   .withColumn("pl_zip", text.fallback_zip("pl_zip", "df_zip"))
                   .withColumn("pl_city", text.title_case("pl_city")).withColumn("df_city", text.title_case("df_city"))
                   .withColumn("pl_address", text.title_case("pl_address"))

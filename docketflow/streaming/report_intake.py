@@ -1,12 +1,10 @@
 """Daily report files read as a stream, collapsed per file and case.
 
-Every report file is one file of the stream source, and a file is never split across
-micro-batches, so each batch collapses its rows by (source_file, case_number) on its
-own: the row with the smallest row number supplies the case values, and the ordered
-distinct party names are joined.  The source's checkpoint processes each file once;
-each batch writes its own folder (overwritten if the batch is replayed), and readers
-keep one row per key from the earliest batch, so a re-sent copy of a file changes
-nothing.
+A report may arrive in several files and micro-batches.  Each batch stores its rows in a
+folder of its own (overwritten if the batch is replayed).  Readers keep every report row
+once, from the earliest batch that has it, so a re-sent copy changes nothing, and collapse
+the rows by (source_file, case_number): the row with the smallest number supplies the case
+values, and the ordered distinct party names are joined.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ def collapse_by_file(rows: DataFrame) -> DataFrame:
 
 def _write(result_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        collapse_by_file(batch).write.mode("overwrite").parquet(f"{result_dir}/batch={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{result_dir}/batch={batch_id:012d}")
     return write
 
 
@@ -41,8 +39,9 @@ def run(spark: SparkSession, source_dir: str, source_schema, checkpoint_dir: str
 
 
 def result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """One row per (source_file, case_number), from the earliest batch that wrote it."""
+    """One row per (source_file, case_number) over all batches."""
     out = spark.read.parquet(result_dir)
-    cols = [c for c in out.columns if c not in KEYS + ["batch"]]
-    best = out.groupBy(*KEYS).agg(F.min_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return best.select(*KEYS, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    row = ["source_file", "source_row"]
+    cols = [c for c in out.columns if c not in row + ["batch"]]
+    first = out.groupBy(*row).agg(F.min_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return collapse_by_file(first.select(*row, *[F.col(f"_r.{c}").alias(c) for c in cols]))
