@@ -61,31 +61,41 @@ def _node(x: np.ndarray) -> int:
     return int(mix(total[:1] ^ (total[1:] << np.uint64(1))).view(np.int64)[0])
 
 
+def _signature(x: np.ndarray, bits: int = _SIGNATURE_BITS) -> bytes:
+    """For each of ``bits`` (a power of two) cells the parity of the shingles that fall in it."""
+    return np.packbits(np.bincount((x >> np.uint64(20)).astype(np.int64) % bits, minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def _long_signature(x: np.ndarray) -> bytes | None:
+    """A signature with a cell for each shingle at least, for sets that would fill the usual one."""
+    return _signature(x, 1 << (len(x) - 1).bit_length()) if len(x) > _SIGNATURE_BITS else None
+
+
 def _needed(n, percent: int):
     """Least overlap of a set of ``n`` with any set it is linked to."""
     return -(-percent * n // 100)
 
 
 def _profiles(words: int):
-    """(doc_id, n, node, signature) of each row, and (shingle, count) of those frequent in this task."""
+    """(doc_id, n, node, signature, longer) of each row, and (shingle, count) of those frequent in this task."""
 
     def frequent(held):
         x, count = np.unique(np.concatenate(held), return_counts=True)
         keep = count >= 4
         n = int(keep.sum())
         return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(count[keep].astype(np.int64)), pa.array(x[keep].view(np.int64)),
-                                           pa.nulls(n, pa.binary())], ["doc_id", "n", "node", "signature"])
+                                           pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], ["doc_id", "n", "node", "signature", "longer"])
 
     def run(batches):
         held, size = [], 0
         for batch in batches:
             for chunk in chunks(batch.column(1), lower=True):
                 sets = shingle_sets(chunk, words)
-                signatures = [np.packbits(np.bincount((x >> np.uint64(20)).astype(np.int64) % _SIGNATURE_BITS, minlength=_SIGNATURE_BITS).astype(np.uint8) & 1).tobytes() for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first_row, chunk.rows), pa.array([len(x) for x in sets], pa.int64()),
-                     pa.array([_node(x) if len(x) else None for x in sets], pa.int64()), pa.array(signatures, pa.binary())],
-                    ["doc_id", "n", "node", "signature"])
+                     pa.array([_node(x) if len(x) else None for x in sets], pa.int64()),
+                     pa.array([_signature(x) for x in sets], pa.binary()), pa.array([_long_signature(x) for x in sets], pa.binary())],
+                    ["doc_id", "n", "node", "signature", "longer"])
                 held += sets
                 size += sum(map(len, sets))
                 if size >= _HELD:
@@ -258,6 +268,11 @@ def _across(percent: int, nearest: bool):
 def _within_bound(percent: int):
     """Pairs whose signatures allow the threshold: differing bits never outnumber differing shingles."""
 
+    def differing(x: bytes, y: bytes) -> int:
+        x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+        folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), 0)  # the signature that y's set has with as few cells as x
+        return int(np.bitwise_count(x ^ folded).sum(dtype=np.int64))
+
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
@@ -265,6 +280,10 @@ def _within_bound(percent: int):
             x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (4, 5))
             n = batch.column(2).to_numpy() + batch.column(3).to_numpy()
             differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            long_x, long_y = batch.column(6), batch.column(7)
+            for i in np.flatnonzero((differ * (100 + percent) <= n * (100 - percent)) & (n > 2 * _SIGNATURE_BITS)):
+                if long_x[i].is_valid and long_y[i].is_valid:
+                    differ[i] = differing(long_x[i].as_py(), long_y[i].as_py())
             keep = pa.array(differ * (100 + percent) <= n * (100 - percent))
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
@@ -299,7 +318,7 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     source = docs.select("doc_id", "text")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // _BUCKET_BYTES + 1
-    found = cut_lineage(source.mapInArrow(_profiles(words), "doc_id long, n long, node long, signature binary"))
+    found = cut_lineage(source.mapInArrow(_profiles(words), "doc_id long, n long, node long, signature binary, longer binary"))
     profile = found.where("signature is not null")
     often = (found.where("signature is null").groupBy("node").agg(F.sum("n").alias("n")).where("n >= 8")
              .orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas())
@@ -310,12 +329,13 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
 
     lists = cut_lineage(by_bucket(source.select("text").mapInArrow(_entries(words, percent, border, common, buckets), PACKED),
                                   _ENTRY, _pairs(percent), _PAIRS))
-    sets = profile.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
+    sets = profile.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("signature").alias("signature"),
+                                                           F.first("longer").alias("longer"), F.min("doc_id").alias("doc_id"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("signature").alias("sig_a"))
-        right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("signature").alias("sig_b"))
-        near = cut_lineage(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "sig_a", "sig_b")
+        left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("signature").alias("sig_a"), F.col("longer").alias("long_a"))
+        right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("signature").alias("sig_b"), F.col("longer").alias("long_b"))
+        near = cut_lineage(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "sig_a", "sig_b", "long_a", "long_b")
                            .mapInArrow(_within_bound(percent), "a long, b long"))
         nodes = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
         ids = nodes.join(sets, "node").select("doc_id")

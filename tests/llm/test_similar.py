@@ -56,6 +56,21 @@ def test_equals_brute_force(spark, monkeypatch, part):
     assert got == brute_force(docs)
 
 
+def test_long_texts_near_the_threshold(spark):
+    rng = random.Random(3)
+    docs = []
+    for words in (1000, 1100, 2500):
+        base = [f"v{rng.randrange(10**6)}" for _ in range(words)]
+        for edits in (0, 15, 20, 22, 24, 26, 30, 60):  # of each thousand words; the threshold lies within
+            text = list(base)
+            for i in rng.sample(range(words), edits * words // 1000):
+                text[i] = f"u{rng.randrange(10**6)}"
+            docs.append((len(docs), " ".join(text)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_texts(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == brute_force(docs)
+    assert 3 < len({c for _, c in got.values()}) < len(docs)
+
+
 def test_repeated_rows_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = similar.similar_texts(spark.createDataFrame([(5, "a b"), (5, "a b"), (None, "a b"), (None, None)], schema)).collect()
