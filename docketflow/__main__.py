@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from docketflow.plans import boundaries, census, feeds, intake, ledger, master, reports
+from docketflow.plans import boundaries, census, feeds, filings, intake, ledger, master, reports
 
-MODULES = [reports, master, feeds, ledger, census, boundaries, intake]
+MODULES = [reports, master, feeds, filings, ledger, census, boundaries, intake]
 
 
 def jobs() -> dict:

@@ -3,7 +3,7 @@ the stored master, with notes patched, reports published and a geocode review qu
 
 Steps, all Spark jobs:
 
-1. drop rows of report files whose latest ledger record says unreadable;
+1. take the rows of report files that the ledger has no record of, and record those files;
 2. drop exact repeat rows and collapse to one row per case (first row in file order,
    ordered distinct party names);
 3. clean the case values: placeholder texts to NULL, title case, court labels, hearing
@@ -11,7 +11,7 @@ Steps, all Spark jobs:
 4. geocode the defendant address; blank coordinates scoring under 96;
 5. append to the master, re-normalise every row, fall back to the defendant ZIP,
    patch annotations from the merged notes and drop exact repeats;
-6. publish recent and older filings, the hearing docket and the review queue.
+6. publish recent and older filings and the hearing docket, and add addresses to the review queue.
 """
 
 from __future__ import annotations
@@ -49,8 +49,24 @@ def accepted_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(rejected), "source_file", "left_anti")
 
 
+def new_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Report rows whose file the ledger has no record of."""
+    return rows.join(ledger.select(F.col("path").alias("source_file")), "source_file", "left_anti")
+
+
+def record_files(ledger: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ledger with a record for each report file in ``rows``."""
+    files = party.report_file_manifest(rows).select(
+        "report_date", F.col("source_file").alias("path"), F.lit("archived").alias("status"), "rows",
+        F.lit(None).cast("string").alias("error"), F.current_timestamp().alias("logged_at"))
+    return ledger.unionByName(files)
+
+
 def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> DataFrame:
-    """Collapsed, cleaned and geocoded cases in the master's columns."""
+    """Collapsed, cleaned and geocoded cases in the master's columns.
+
+    ``found_lon`` and ``found_lat`` hold the coordinates found at any score, for review.
+    """
     cases = party.collapse_cases(party.dedupe_party_rows(rows), values=FIRST_ROW_VALUES)
     blank_city = lambda c: text.null_if_in(c, ["", " "])
     amount = text.strip_commas(text.null_if_in("monetary_amount", ["0"]))
@@ -78,7 +94,8 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> Da
           .withColumn("df_state", F.col("_df_state")).withColumn("pl_state", F.col("_pl_state"))
           .drop("_df_city", "_pl_city", "_df_state", "_pl_state"))
     c = cut_lineage(c)
-    g = matching.gate_geocodes(matching.geocode(c, points, "df_address", "df_zip"), MAP_MIN_SCORE)
+    found = matching.geocode(c, points, "df_address", "df_zip")
+    g = matching.gate_geocodes(found.withColumns({"found_lon": F.col("geo_lon"), "found_lat": F.col("geo_lat")}), MAP_MIN_SCORE)
     return (g.withColumn("plaintiff_name", F.col("pl_names")).withColumn("defendant_name", F.col("def_names"))
              .withColumn("X", F.col("geo_lon")).withColumn("Y", F.col("geo_lat"))
              .withColumn("case_type", F.lit(None).cast("string"))
@@ -109,28 +126,31 @@ def merge_into_master(master: DataFrame, batch: DataFrame, notes: DataFrame) ->
     return patched.select(*MASTER_COLUMNS).distinct()
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    t = lambda n: read_table(spark, data_dir, n)
-    rows = accepted_rows(t("party_rows"), t("report_ledger"))
-    batch = clean_batch(rows, t("name_lists"), t("address_points"))
-    return t, batch
+def extend_queue(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The review queue ``stored`` by earlier runs with the batch's addresses that need review, each once."""
+    columns = ["case_number", "df_address", "df_city", "df_state", "df_zip", "lat", "long"]
+    found = matching.review_queue(batch.withColumns({"lat": F.col("found_lat"), "long": F.col("found_lon")}), columns, REVIEW_BELOW_SCORE)
+    return found if stored is None else stored.select(*columns).unionByName(found).distinct()
 
 
 def merge_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new master version: the stored master plus the cleaned batch of collapsed
     cases, re-normalised, with notes patched and exact repeats dropped; written to a
     new version folder."""
-    t, batch = _inputs(spark, data_dir)
+    t = lambda n: read_table(spark, data_dir, n)
+    batch = clean_batch(accepted_rows(t("party_rows"), t("report_ledger")), t("name_lists"), t("address_points"))
     new_master = cut_lineage(merge_into_master(t("case_master"), batch, t("case_notes")))
     write_parquet(new_master, new_output_dir(spark, "case_master"))
     return new_master
 
 
-def daily_intake(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
-    """The whole daily run: new master version, recent and older filings reports, the
-    hearing docket and the geocode review queue.  Returns the new master."""
-    t, batch = _inputs(spark, data_dir)
-    batch = cut_lineage(batch)
+def daily_intake(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01", queue: DataFrame | None = None) -> DataFrame:
+    """The whole daily run over report files without a ledger record: new versions of the
+    master and the ledger, recent and older filings reports, the hearing docket and the
+    geocode review queue, which extends ``queue`` if one is given.  Returns the new master."""
+    t = lambda n: read_table(spark, data_dir, n)
+    rows = new_rows(t("party_rows"), t("report_ledger"))
+    batch = cut_lineage(clean_batch(rows, t("name_lists"), t("address_points")))
     new_master = cut_lineage(merge_into_master(t("case_master"), batch, t("case_notes")))
     root = new_output_dir(spark, "daily_intake")
     write_parquet(new_master, f"{root}/case_master")
@@ -142,9 +162,6 @@ def daily_intake(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01")
     write_csv(rep.with_position(recent, order), f"{root}/recent_filings")
     write_csv(rep.with_position(older.select(*MASTER_REPORT_COLUMNS), order), f"{root}/older_filings")
     write_csv(rep.docket_wide(rep.hearing_docket(new_master, as_of)), f"{root}/hearing_docket")
-    queue = matching.review_queue(batch.select(
-        "case_number", "df_address", "df_city", "df_state", "df_zip", F.col("geo_lat").alias("lat"),
-        F.col("geo_lon").alias("long"), "geo_score"),
-        ["case_number", "df_address", "df_city", "df_state", "df_zip", "lat", "long"], REVIEW_BELOW_SCORE)
-    write_csv(queue, f"{root}/geocode_review")
+    write_parquet(extend_queue(batch, queue), f"{root}/geocode_review")
+    write_parquet(record_files(t("report_ledger"), rows), f"{root}/report_ledger")
     return new_master
