@@ -75,3 +75,14 @@ def cut_lineage(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write ``df`` as a Parquet table under the shared root and return the reread frame.
+
+    Like ``cut_lineage``, for frames without meaning in their partitions: Spark knows a table's size, so
+    it broadcasts small ones by its own limit and reads many small files in few tasks.
+    """
+    path = new_output_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
