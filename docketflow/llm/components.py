@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.session import cut_lineage
+from docketflow.session import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,20 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     smaller end, until each node points straight at its root.  Only minima are grouped,
     so a node with many links is no hot group.
     """
-    now = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
+        ends = now.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(now.select("b", F.lit(0)))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 or (up = 1 and low = 0)").isEmpty():
+            break
         both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (now.withColumnRenamed("a", "other").join(least.withColumnRenamed("a", "b"), "b")
-                 .select(F.col("other").alias("a"), F.col("m").alias("b")))
-        small = large.where("a <> b").distinct()
-        lowest = small.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("a", "m").alias("m")))
+        small = now.join(least, "b").select("a", F.col("m").alias("b")).where("a <> b")
+        lowest = stored(small.groupBy("a").agg(F.min("b").alias("m")))
         turned = small.join(lowest, "a").select(F.greatest("b", "m").alias("x"), F.least("b", "m").alias("y"))
-        now = cut_lineage(lowest.select("a", F.col("m").alias("b")).union(turned.where("x <> y")).distinct())
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if seen == state:
-            break
-        state = seen
-    roots = now.select(F.col("b").alias("node")).distinct().join(now.select(F.col("a").alias("node")), "node", "left_anti")
-    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
+        now = stored(lowest.select("a", F.col("m").alias("b")).union(turned.where("x <> y")).distinct())
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())

@@ -24,7 +24,7 @@ from docketflow.llm import sketch
 from docketflow.llm.components import components
 from docketflow.llm.exchange import PACKED, by_bucket, pack
 from docketflow.llm.words import Chunk, chunks, mix
-from docketflow.session import cut_lineage
+from docketflow.session import stored
 
 WORDS = 5
 PERCENT = 80
@@ -304,6 +304,15 @@ def _linked(words: int, percent: int):
     return run
 
 
+def whole_lists(members: DataFrame) -> DataFrame:
+    """Bring the rows of each ``list`` together in one partition, one list after the other.
+
+    They are dealt by a hash of the list: Spark drops a repartition by the very key of a join before it,
+    and where it splits that join for skew, a list would stay in pieces.
+    """
+    return members.repartition(F.xxhash64("list")).sortWithinPartitions("list")
+
+
 def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Each row's shingle count and the component of texts it belongs to.
 
@@ -318,7 +327,7 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     source = docs.select("doc_id", "text")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // _BUCKET_BYTES + 1
-    found = cut_lineage(source.mapInArrow(_profiles(words), "doc_id long, n long, node long, signature binary, longer binary"))
+    found = stored(source.mapInArrow(_profiles(words), "doc_id long, n long, node long, signature binary, longer binary"))
     profile = found.where("signature is not null")
     often = (found.where("signature is null").groupBy("node").agg(F.sum("n").alias("n")).where("n >= 8")
              .orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas())
@@ -327,40 +336,41 @@ def similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     sizes = {r.n: r["count"] for r in profile.where("n > 0").groupBy("n").count().collect()}
     border = boundary(sizes, list_partners(often["n"].to_numpy(np.int64), sum(n * c for n, c in sizes.items()), percent), percent)
 
-    lists = cut_lineage(by_bucket(source.select("text").mapInArrow(_entries(words, percent, border, common, buckets), PACKED),
-                                  _ENTRY, _pairs(percent), _PAIRS))
-    sets = profile.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("signature").alias("signature"),
-                                                           F.first("longer").alias("longer"), F.min("doc_id").alias("doc_id"))
+    lists = stored(by_bucket(source.select("text").mapInArrow(_entries(words, percent, border, common, buckets), PACKED),
+                             _ENTRY, _pairs(percent), _PAIRS))
+    sets = stored(profile.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("signature").alias("signature"),
+                                                             F.first("longer").alias("longer"), F.min("doc_id").alias("doc_id")))
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("signature").alias("sig_a"), F.col("longer").alias("long_a"))
         right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("signature").alias("sig_b"), F.col("longer").alias("long_b"))
-        near = cut_lineage(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "sig_a", "sig_b", "long_a", "long_b")
-                           .mapInArrow(_within_bound(percent), "a long, b long"))
+        near = stored(pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "sig_a", "sig_b", "long_a", "long_b")
+                      .mapInArrow(_within_bound(percent), "a long, b long"))
         nodes = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
         ids = nodes.join(sets, "node").select("doc_id")
         wanted = spark.sparkContext.broadcast(sketch.build(ids, lambda b: [_id_hash(b.column(0))], sketch.bits_for(8 * nodes.count()), least=1))
-        texts = cut_lineage(source.mapInArrow(_texts(wanted, words), "node long, text string").join(nodes, "node", "left_semi")
+        texts = stored(source.mapInArrow(_texts(wanted, words), "node long, text string").join(nodes, "node", "left_semi")
                             .groupBy("node").agg(F.first("text").alias("text")))
         both = (near.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        return cut_lineage(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(words, percent), "a long, b long"))
+        return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(words, percent), "a long, b long"))
 
     tried = lists.where("n is null").select("a", "b").distinct()
-    links = verify(tried)
-    roots = components(links)
-    members = cut_lineage(lists.where("n is not null").select(F.col("a").alias("list"), F.col("b").alias("node"), "n").distinct())
+    roots = components(verify(tried))
+    members = stored(lists.where("n is not null").select(F.col("a").alias("list"), F.col("b").alias("node"), "n").distinct())
     for nearest in (True, False):
         now = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = now.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("list")
-        rest = (now.join(mixed, "list", "left_semi").join(sets.select("node", "signature"), "node")
-                .select("list", "node", F.col("n").cast("long"), "root", "signature").repartition("list").sortWithinPartitions("list")
+        rest = now.join(mixed, "list", "left_semi").join(sets.select("node", "signature"), "node")
+        rest = (whole_lists(rest.select("list", "node", F.col("n").cast("long"), "root", "signature"))
                 .mapInArrow(_across(percent, nearest), "a long, b long").distinct())
-        rest = cut_lineage(rest.join(tried, ["a", "b"], "left_anti"))
-        if rest.isEmpty():
-            break
-        links = links.union(verify(rest))
-        roots, tried = components(links), tried.union(rest)
+        rest = stored(rest.join(tried, ["a", "b"], "left_anti"))
+        if rest.isEmpty():  # the nearest partners may all have been tried, the others not
+            continue
+        more = verify(rest)
+        tried = tried.union(rest)
+        if not more.isEmpty():
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     member = profile.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = member.where("node is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (member.join(first, "root", "left")

@@ -56,6 +56,14 @@ def test_equals_brute_force(spark, monkeypatch, part):
     assert got == brute_force(docs)
 
 
+def test_lists_are_dealt_anew_after_a_join_by_list(spark):
+    """Else a join that Spark splits for skew leaves a long list in pieces, and links between them are lost."""
+    some = spark.range(100).withColumnRenamed("id", "list")
+    joined = some.join(some.hint("merge"), "list", "left_semi")
+    plan = similar.whole_lists(joined).mapInArrow(lambda batches: batches, "list long")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_long_texts_near_the_threshold(spark):
     rng = random.Random(3)
     docs = []
