@@ -54,6 +54,26 @@ def repair_layer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks
 
 
+def mend(layer: DataFrame) -> DataFrame:
+    """Drop repeated vertices and close rings; ``repaired`` tells whether that changed a row, ``valid``
+    whether all its rings are sound now.
+
+    Rings that cross themselves or have no extent stay as they are, with ``valid`` false.  A row without
+    rings has none at fault.  Rows with equal outlines are checked once, so repeated keys do no harm.
+    """
+    mended = (layer.withColumn("_stored", F.col("geometry")).withColumn("geometry", shapes.clean_rings("geometry"))
+              .withColumn("repaired", ~F.col("geometry").eqNullSafe(F.col("_stored"))).drop("_stored")
+              .withColumn("_shape", F.sha2(F.to_json("geometry"), 256)))
+    outlines = cut_lineage(mended.select("_shape", "geometry").dropDuplicates(["_shape"]))
+    checks = geo.ring_checks(outlines, ["_shape"]).select("_shape", "valid")
+    return mended.join(checks, "_shape", "left").withColumn("valid", F.coalesce("valid", F.lit(True))).drop("_shape")
+
+
+def repaired_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every boundary polygon, mended where it can be, so that no area is lost from maps and joins."""
+    return mend(_bounds(spark, data_dir)).select(*KEYS, "name", "srid", "geometry", "repaired", "valid")
+
+
 def _rings_sql() -> str:
     return """r AS (SELECT layer, vintage, id, pi, ri, geometry[pi][ri] AS ring FROM (
       SELECT layer, vintage, id, geometry, pi, unnest(range(1, len(geometry[pi]) + 1)) AS ri FROM (

@@ -59,3 +59,24 @@ def test_report_in_two_files(spark):
         report_intake.run(spark, f"{root}/in", spark.createDataFrame(part, schema).schema, f"{root}/check", f"{root}/out")
     got = report_intake.result(spark, f"{root}/out").collect()
     assert [r.num_plaintiffs for r in got] == [3]
+
+
+def test_mended_rings(spark):
+    a, b, c, d = [0.0, 0.0], [2.0, 0.0], [2.0, 2.0], [0.0, 2.0]
+    shapes = {  # name: (stored ring, mended ring, valid)
+        "sound": ([a, b, c, d, a], [a, b, c, d, a], True),
+        "open": ([a, b, c, d], [a, b, c, d, a], True),
+        "repeated vertex": ([a, b, b, b, c, d, a, a], [a, b, c, d, a], True),
+        "crossing": ([a, c, b, d, a], [a, c, b, d, a], False),
+        "no extent": ([a, a, a], [a], False),
+    }
+    rows = [("zone", name, [[ring]]) for name, (ring, _, _) in shapes.items()]
+    rows += [("zone", "sound", [[[a, b, c, a]]]), (None, None, None), ("zone", "empty", [])]  # a repeated key, and rows without outline
+    schema = "layer string, id string, geometry array<array<array<array<double>>>>"
+    got = boundaries.mend(spark.createDataFrame(rows, schema))
+    found = {(r.id, len(r.geometry[0][0]) if r.geometry else None): (r.geometry, r.repaired, r.valid) for r in got.collect()}
+    assert len(found) == len(rows)
+    for name, (ring, mended, valid) in shapes.items():
+        assert found[name, len(mended)] == ([[mended]], ring != mended, valid)
+    assert found[None, None] == (None, False, True) and found["empty", None] == ([], False, True)
+    assert boundaries.mend(got.select("layer", "id", "geometry")).where("repaired").count() == 0
