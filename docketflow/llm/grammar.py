@@ -36,8 +36,8 @@ def compress(ids: np.ndarray, sizes: np.ndarray, size_of_vocabulary: int = 50257
         pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
         found, count = np.unique(pairs[~last[:-1]], return_counts=True)
         room = min(RULES, (1 << 16) - next_symbol)
-        best = np.argsort(-count, kind="stable")[:room]
-        best = found[best[count[best] >= LEAST]]
+        found, count = found[count >= LEAST], count[count >= LEAST]
+        best = found[np.argsort(-count, kind="stable")[:room]]
         if not len(best):
             break
         _, one = np.unique(slot_of(best), return_index=True)  # of pairs that share a slot one waits for a later pass
