@@ -12,10 +12,12 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,36 +31,46 @@ TOP = 50
 #: Occurrences added to each term's, and the unit of a share.
 _ADD, _UNIT = 5, 10**9
 #: Index entries that a task holds before it spills them, and entries of a piece of a run.
-_HELD = 500_000
+_HELD = 200_000
 _PIECE = 1024
 #: Terms by sources that are compared at a time.
 _CELLS = 1 << 20
 
-_RUN = "shard int, lang string, first binary, terms array<binary>, documents array<long>, ends array<int>, source array<string>, n array<long>"
-_TERMS = "lang string, terms array<string>, total array<long>, ends array<int>, source array<string>, n array<long>"
+_RUN = ("shard long, lang string, first binary, terms array<binary>, documents array<long>, ends array<long>, source array<long>, n array<long>, "
+        "names array<string>")
+#: Kept terms, with an entry for each source that has one; ``size`` counts the terms.
+_TERMS = "lang string, size long, term array<string>, lang_n array<long>, source array<string>, n array<long>"
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
 
 
 def _sorted_runs(lang: str, index: dict[str, tuple[Counter, Counter]], shards: int) -> Iterator[pa.RecordBatch]:
     """The postings of a language as runs sorted by term, in pieces, dealt by a hash of the term."""
-    postings: dict[bytes, list[str]] = {}
-    for source, (occurrences, _) in index.items():
-        for term in occurrences:
-            postings.setdefault(term, []).append(source)
-    dealt: dict[int, list[bytes]] = {}
-    for term in sorted(postings):
-        dealt.setdefault(crc32(term) % shards, []).append(term)
-    rows = []
-    for shard, run in dealt.items():
-        for at in range(0, len(run), _PIECE):
-            piece = run[at:at + _PIECE]
-            held = [postings[t] for t in piece]
-            rows.append((shard, lang, piece[0], piece, [sum(index[s][1][t] for s in sources) for t, sources in zip(piece, held)],
-                         np.cumsum([len(sources) for sources in held]), [s for sources in held for s in sources],
-                         [index[s][0][t] for t, sources in zip(piece, held) for s in sources]))
-    kinds = [pa.int32(), pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int64())]
-    names = [field.split()[0] for field in _RUN.split(", ")]
-    for at in range(0, len(rows), 64):
-        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows[at:at + 64]), kinds)], names)
+    sizes = [len(occurrences) for occurrences, _ in index.values()]
+    if not sum(sizes):
+        return
+    numbers = lambda parts: np.fromiter(chain.from_iterable(parts), np.int64, sum(sizes))
+    n = numbers(occurrences.values() for occurrences, _ in index.values())
+    documents = numbers(map(held.__getitem__, occurrences) for occurrences, held in index.values())
+    found = pa.array(list(chain.from_iterable(occurrences for occurrences, _ in index.values())), pa.binary()).dictionary_encode()
+    words, word = found.dictionary, found.indices.to_numpy()
+    order = pc.sort_indices(words).to_numpy()
+    shard = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % shards
+    order = order[np.argsort(shard[order], kind="stable")]
+    shard = shard[order]
+    cuts = np.append(np.flatnonzero((np.arange(len(order)) - np.searchsorted(shard, shard)) % _PIECE == 0), len(order))
+    place = np.argsort(order)
+    posting = np.argsort(place[word], kind="stable")
+    ends = np.cumsum(np.bincount(word)[order])
+    begins = np.append(0, ends)[cuts]
+    lists = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    pieces = len(cuts) - 1
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(shard[cuts[:-1]]), pa.array([lang] * pieces), words.take(pa.array(order[cuts[:-1]])), lists(cuts, words.take(pa.array(order))),
+         lists(cuts, np.bincount(word, documents)[order].astype(np.int64)), lists(cuts, ends - np.repeat(begins[:-1], np.diff(cuts))),
+         lists(begins, np.repeat(np.arange(len(sizes)), sizes)[posting]), lists(begins, n[posting]), pa.array([list(index)] * pieces)], _names(_RUN))
 
 
 def _index(shards: int):
@@ -107,9 +119,10 @@ def _merged(pieces: Iterator[tuple], least: int) -> Iterator[tuple[bytes, dict[s
                     heapq.heappop(heap)
             if documents >= least:
                 n: Counter = Counter()
-                for (_, _, ends, source, times), at in found:
-                    for i in range(ends[at - 1] if at else 0, ends[at]):
-                        n[source[i]] += times[i]
+                for (_, _, ends, source, times, names), at in found:
+                    held = slice(ends[at - 1] if at else 0, ends[at])
+                    for i, count in zip(source[held].tolist(), times[held].tolist()):
+                        n[names[i].as_py()] += count
                 yield term, n
 
     for serial, piece in enumerate(pieces):
@@ -123,15 +136,13 @@ def _merge(least: int):
 
     def rows(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                yield tuple(batch.column(c)[i].as_py() for c in (0, 1)), tuple(batch.column(c)[i].as_py() for c in range(3, 8))
+            for i, key in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                held, documents, ends, source, n, names = (batch.column(c)[i].values for c in range(3, 9))
+                yield key, (held.to_numpy(zero_copy_only=False).tolist(), documents.to_numpy().tolist(), ends.to_numpy(), source.to_numpy(), n.to_numpy(), names)
 
     def out(lang, kept):
-        sources = [list(n) for _, n in kept]
-        columns = [[lang], [[t.decode() for t, _ in kept]], [[n.total() for _, n in kept]], [np.cumsum([len(s) for s in sources])],
-                   [[s for part in sources for s in part]], [[c for _, n in kept for c in n.values()]]]
-        kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [field.split()[0] for field in _TERMS.split(", ")])
+        flat = [(term.decode(), n.total(), source, count) for term, n in kept for source, count in n.items()]
+        return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([len(kept)]), *(pa.array([list(column)]) for column in zip(*flat))], _names(_TERMS))
 
     def run(batches):
         source = rows(batches)
@@ -164,31 +175,43 @@ def _shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def _corrections(batches):
-    """(lang, source, other, value): how the terms of a row change the distances of the sources that have them."""
+    """(lang, source, others, change, turned): how the terms that a source has change its distance from each other one.
+
+    Terms that both have are met from either side.  ``change`` is for (source, other), or if ``turned`` for
+    (other, source), which meets those terms itself and gets only the rest from here.
+    """
+    held: dict[tuple[str, str], tuple[list[str], np.ndarray]] = {}
+
+    def out():
+        for (lang, source), (others, change) in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * 2), pa.array([source] * 2), pa.array([others] * 2), pa.array(list(change)), pa.array([False, True])],
+                                             ["lang", "source", "others", "change", "turned"])
+        held.clear()
+
     for batch in batches:
         for row in batch.to_pylist():
             names = {s: i for i, s in enumerate(row["sources"])}
             total = np.array(row["totals"], np.int64)
             none = _shares(np.zeros(len(total), np.int64), total)
-            ends = np.array(row["ends"])
-            term = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            term = np.unique(row["term"], return_inverse=True)[1]
             source, n = np.array([names[s] for s in row["source"]]), np.array(row["n"], np.int64)
             share = _shares(n, total[source])
             step = max(1, _CELLS // len(names))
-            for first in range(0, len(ends), step):
+            for first in range(0, row["size"], step):
                 now = (term >= first) & (term < first + step)
-                shares = np.tile(none, (min(step, len(ends) - first), 1))
+                shares = np.tile(none, (min(step, row["size"] - first), 1))
                 has = np.zeros(shares.shape, bool)
                 shares[term[now] - first, source[now]] = share[now]
                 has[term[now] - first, source[now]] = True
                 for a in np.unique(source[now]):
-                    held = has[:, a]
-                    change = np.abs(shares[held, a][:, None] - shares[held]) - np.abs(none[a] - none)
-                    alone = np.where(has[held], 0, change).sum(0)
-                    # terms that only ``a`` has count for both directions here, shared ones are met from both sides
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["lang"]] * 2), pa.array([row["sources"][a]] * 2), pa.array([row["sources"]] * 2, pa.list_(pa.string())),
-                         pa.array([change.sum(0), alone], pa.list_(pa.int64())), pa.array([False, True])], ["lang", "source", "others", "change", "turned"])
+                    mine = has[:, a]
+                    change = np.abs(shares[mine, a][:, None] - shares[mine]) - np.abs(none[a] - none)
+                    both = np.stack([change.sum(0), np.where(has[mine], 0, change).sum(0)])
+                    key = row["lang"], row["sources"][a]
+                    held[key] = row["sources"], both + (held[key][1] if key in held else 0)
+                    if len(held) * len(names) > _CELLS:
+                        yield from out()
+    yield from out()
 
 
 def _share(n: str, total: str):
@@ -214,15 +237,17 @@ def audit(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
     runs = source.mapInArrow(_index(shards), _RUN)
     kept = stored(runs.repartition(shards, "shard").sortWithinPartitions("shard", "lang", "first").mapInArrow(_merge(least), _TERMS))
 
-    found = kept.select("lang", F.explode(F.arrays_zip("source", "n")).alias("g")).groupBy("lang", "g.source").agg(F.sum("g.n").alias("n"))
-    size = kept.groupBy("lang").agg(F.sum(F.size("terms")).alias("kept"), F.sum(F.aggregate("total", F.lit(0).cast("long"), lambda a, b: a + b)).alias("lang_n"))
+    each = kept.select("lang", F.explode(F.arrays_zip("term", "lang_n", "source", "n")).alias("g")).select("lang", "g.*")
+    found = each.groupBy("lang", "source").agg(F.sum("n").alias("n"))
+    size = (kept.groupBy("lang").agg(F.sum("size").alias("kept"))
+            .join(found.groupBy("lang").agg(F.sum("n").alias("lang_n")), "lang"))
     groups = (source.select("lang", "source").distinct().join(found, ["lang", "source"], "left").join(size, "lang", "left")
               .select("lang", "source", F.coalesce("kept", F.lit(0)).alias("kept"),
                       F.expr(f"coalesce(n, 0) + {_ADD} * coalesce(kept, 0)").alias("total"), F.expr(f"lang_n + {_ADD} * kept").alias("lang_total")))
     groups = stored(groups)
 
     sides = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("s"))
-    rows = kept.join(sides, "lang").select("lang", "ends", "source", "n", F.col("s.source").alias("sources"), F.col("s.total").alias("totals"))
+    rows = kept.join(sides, "lang").select("lang", "size", "term", "source", "n", F.col("s.source").alias("sources"), F.col("s.total").alias("totals"))
     change = rows.mapInArrow(_corrections, "lang string, source string, others array<string>, change array<long>, turned boolean")
     change = change.select("lang", "source", "turned", F.explode(F.arrays_zip("others", "change")).alias("o"))
     change = (change.select("lang", F.when(F.col("turned"), F.col("o.others")).otherwise(F.col("source")).alias("source"),
@@ -237,10 +262,7 @@ def audit(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.withColumn("rank", F.row_number().over(by_value))
 
-    each = kept.select("lang", F.posexplode("terms").alias("i", "item"), "total", "ends", F.arrays_zip("source", "n").alias("g"))
-    each = each.select("lang", "item", F.get("total", "i").alias("lang_n"),
-                       F.explode(F.expr("slice(g, coalesce(get(ends, i - 1), 0) + 1, get(ends, i) - coalesce(get(ends, i - 1), 0))")).alias("g"))
-    each = each.select("lang", "item", "lang_n", "g.source", "g.n").join(groups, ["lang", "source"])
-    above = each.select("lang", "source", F.lit("term").alias("part"), "item", (_share("n", "total") - _share("lang_n", "lang_total")).cast("long").alias("value"))
+    above = each.join(groups, ["lang", "source"])
+    above = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (_share("n", "total") - _share("lang_n", "lang_total")).cast("long").alias("value"))
     above = above.where("value > 0").withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top)
     return pairs.unionByName(above)
