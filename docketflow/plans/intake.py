@@ -1,5 +1,9 @@
-"""The daily intake: new report rows become cleaned, geocoded case versions merged into
-the stored master, with notes patched, reports published and a geocode review queue.
+"""The daily intake: new report rows become cleaned, geocoded case versions added to the
+stored master, with notes patched, reports published and a geocode review queue.
+
+What a run adds is appended to a store (``sources.store``): case versions, file records, addresses
+to review and rejected files.  The stored master is never rewritten; ``current_master`` lays the
+input master and all added versions together when a report needs them.
 
 Steps, all Spark jobs:
 
@@ -9,13 +13,15 @@ Steps, all Spark jobs:
 3. clean the case values: placeholder texts to NULL, title case, court labels, hearing
    times, phones, amounts, and nearest-name correction of cities and states;
 4. geocode the defendant address; blank coordinates scoring under 96;
-5. append to the master, re-normalise every row, fall back to the defendant ZIP,
+5. append to the master; reports re-normalise its rows, fall back to the defendant ZIP,
    patch annotations from the merged notes and drop exact repeats;
 6. publish recent and older filings and the hearing docket, and add addresses to the review queue.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +32,9 @@ from docketflow.operators import master_reports as rep
 from docketflow.operators import matching
 from docketflow.operators import notes as note_ops
 from docketflow.operators import party
-from docketflow.session import cut_lineage, new_output_dir
+from docketflow.session import cut_lineage, new_output_dir, stored
+from docketflow.sources import workbooks
+from docketflow.sources.store import Store, same
 from docketflow.sources.tables import MASTER_COLUMNS, MASTER_REPORT_COLUMNS, PARTY_CELLS, read_table
 from docketflow.sources.writers import write_csv, write_parquet
 
@@ -62,16 +70,18 @@ def record_files(ledger: DataFrame, rows: DataFrame) -> DataFrame:
     return ledger.unionByName(files)
 
 
-def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame) -> DataFrame:
-    """Collapsed, cleaned and geocoded cases in the master's columns.
+def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame, per_report: bool = False) -> DataFrame:
+    """Collapsed, cleaned and geocoded cases in the master's columns, with the first row's ``source_file``.
 
-    ``found_lon`` and ``found_lat`` hold the coordinates found at any score, for review.
+    With ``per_report`` a case gets one row for each report file that has it.  ``found_lon`` and
+    ``found_lat`` hold the coordinates found at any score, for review.
     """
-    cases = party.collapse_cases(party.dedupe_party_rows(rows), values=FIRST_ROW_VALUES)
+    keys = ["case_number", "source_file"] if per_report else ["case_number"]
+    cases = party.collapse_cases(rows, key=keys, values=[c for c in [*FIRST_ROW_VALUES, "source_file"] if c not in keys])
     blank_city = lambda c: text.null_if_in(c, ["", " "])
     amount = text.strip_commas(text.null_if_in("monetary_amount", ["0"]))
     c = cases.select(
-        "case_number", text.normalize_court("court").alias("court"),
+        "case_number", "source_file", text.normalize_court("court").alias("court"),
         dates.parse_report_date("file_date").alias("filed_date"),
         dates.parse_report_date("appear_date").alias("appearance_date"),
         dates.normalize_time("appear_time").alias("appearance_time"),
@@ -144,24 +154,89 @@ def merge_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_master
 
 
-def daily_intake(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01", queue: DataFrame | None = None) -> DataFrame:
-    """The whole daily run over report files without a ledger record: new versions of the
-    master and the ledger, recent and older filings reports, the hearing docket and the
-    geocode review queue, which extends ``queue`` if one is given.  Returns the new master."""
+# ---------------------------------------------------------------------------
+# Runs that add to a store
+
+CASES, LEDGER, QUEUE, REJECTED = "case_versions", "report_ledger", "geocode_review", "rejected_files"
+
+
+def _recorded(store: Store, table: str, like: DataFrame, **of) -> DataFrame:
+    """A table's rows from runs that got as far as recording their files, in the columns of ``like``."""
+    return store.read(table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema), list(store.batches(LEDGER)), **of).select(like.columns)
+
+
+def current_ledger(ledger: DataFrame, store: Store) -> DataFrame:
+    """The input ledger and all records added since."""
+    return ledger.unionByName(_recorded(store, LEDGER, ledger))
+
+
+def current_master(master: DataFrame, notes: DataFrame, store: Store) -> DataFrame:
+    """The input master and all case versions added since, normalised, with notes and without repeats."""
+    master = master.select(*MASTER_COLUMNS)
+    return merge_into_master(master, _recorded(store, CASES, master), notes)
+
+
+def _add(store: Store, batch: DataFrame, ledger_rows: DataFrame, queue: DataFrame | None = None) -> None:
+    """Append a run's cases and the addresses to review; recording the files comes last and makes them count."""
+    run = uuid.uuid4().hex
+    store.append(CASES, run, batch.select(*MASTER_COLUMNS), "case_number")
+    found = extend_queue(batch)
+    known = _recorded(store, QUEUE, found, of=found, keys=["df_address"])
+    known = known if queue is None else known.unionByName(queue.select(found.columns))
+    address = ["df_address", "df_city", "df_state", "df_zip"]
+    # an address is queued once, under the first of its cases
+    found = found.groupBy(*address).agg(F.min(F.struct("case_number", "lat", "long")).alias("first")).select("first.*", *address)
+    store.append(QUEUE, run, found.join(known, same(found, known, address), "left_anti"), "df_address")
+    store.append(LEDGER, run, ledger_rows, "path")
+
+
+def daily_intake(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01", queue: DataFrame | None = None,
+                 store: str | None = None) -> DataFrame:
+    """The whole daily run over report files without a ledger record.
+
+    Adds case versions, file records and addresses to review (those not in ``queue``, if one is given) to the
+    tables in the folder ``store``, a new one by default, and writes the recent and older filings reports and
+    the hearing docket.  Returns the master as it now stands."""
     t = lambda n: read_table(spark, data_dir, n)
-    rows = new_rows(t("party_rows"), t("report_ledger"))
-    batch = cut_lineage(clean_batch(rows, t("name_lists"), t("address_points")))
-    new_master = cut_lineage(merge_into_master(t("case_master"), batch, t("case_notes")))
     root = new_output_dir(spark, "daily_intake")
-    write_parquet(new_master, f"{root}/case_master")
-    write_csv(new_master, f"{root}/case_master_csv")
+    kept = Store(spark, store or f"{root}/store")
+    ledger = t("report_ledger")
+    rows = new_rows(t("party_rows"), current_ledger(ledger, kept))
+    batch = cut_lineage(clean_batch(rows, t("name_lists"), t("address_points")))
+    _add(kept, batch, record_files(ledger.limit(0), rows), queue)
+    master = current_master(t("case_master"), t("case_notes"), kept)
     d = F.lit(as_of).cast("date")
-    recent = new_master.filter(F.col("filed_date") >= F.date_sub(d, 28)).select(*MASTER_REPORT_COLUMNS)
-    older = new_master.filter((F.col("filed_date") > F.date_sub(d, 189)) & (F.col("filed_date") < F.date_sub(d, 28)))
+    recent = master.filter(F.col("filed_date") >= F.date_sub(d, 28)).select(*MASTER_REPORT_COLUMNS)
+    older = master.filter((F.col("filed_date") > F.date_sub(d, 189)) & (F.col("filed_date") < F.date_sub(d, 28)))
     order = rep.newest_first()
     write_csv(rep.with_position(recent, order), f"{root}/recent_filings")
     write_csv(rep.with_position(older.select(*MASTER_REPORT_COLUMNS), order), f"{root}/older_filings")
-    write_csv(rep.docket_wide(rep.hearing_docket(new_master, as_of)), f"{root}/hearing_docket")
-    write_parquet(extend_queue(batch, queue), f"{root}/geocode_review")
-    write_parquet(record_files(t("report_ledger"), rows), f"{root}/report_ledger")
-    return new_master
+    write_csv(rep.docket_wide(rep.hearing_docket(master, as_of)), f"{root}/hearing_docket")
+    return master
+
+
+def workbook_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Take in the report workbooks of the landing folder that have no ledger record, and return their cases.
+
+    Workbooks that are not intact are set apart with the reason.  All are recorded, so the next run with the
+    same ``store`` (a new folder by default) takes none of them again; their cases are added to the stored
+    master, and addresses whose match is poor or missing to the review queue."""
+    t = lambda n: read_table(spark, data_dir, n)
+    kept = Store(spark, store or new_output_dir(spark, "workbook_intake"))
+    ledger = t("report_ledger")
+    files = t("report_workbooks")
+    new = files.join(current_ledger(ledger, kept).select("path"), "path", "left_anti")
+    decoded = stored(workbooks.decode_workbooks(new.select(F.col("path").alias("source_file"), "content")))
+    rows, broken = workbooks.split_readable(decoded)
+    counts = rows.groupBy(F.col("source_file").alias("path")).agg(F.count("*").alias("rows"))
+    seen = stored(new.select("path", "received_at").join(broken, "path", "left").join(counts, "path", "left"))
+    unreadable = F.col("error").isNotNull()
+    records = seen.select(
+        F.coalesce(dates.report_date_from_file("path"), F.to_date("received_at")).alias("report_date"), "path",
+        F.when(unreadable, "unreadable").otherwise("archived").alias("status"), F.when(~unreadable, F.coalesce("rows", F.lit(0))).alias("rows"),
+        "error", F.current_timestamp().alias("logged_at"))
+    batch = cut_lineage(clean_batch(rows, t("name_lists"), t("address_points")))
+    kept.append(REJECTED, uuid.uuid4().hex, seen.where(unreadable).select("path", "received_at", "error"), "path")
+    _add(kept, batch, records.select(ledger.columns))
+    return batch.select("case_number", "source_file", "court", "filed_date", "appearance_date", "appearance_time", "amount_filed",
+                        "pl_names", "num_plaintiffs", "def_names", "num_defendants", "X", "Y")

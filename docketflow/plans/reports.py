@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docketflow.operators import matching
 from docketflow.operators import party as ops
 from docketflow.plans.sqlparts import REPORT_DATE, name_of
+from docketflow.sources import workbooks
 from docketflow.sources.tables import PARTY_CELLS, read_table
 
 
@@ -294,3 +295,10 @@ def geocode_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         "case_number", F.col("def_address1").alias("df_address"), F.col("def_city").alias("df_city"),
         F.col("def_zip").alias("df_zip"), F.col("geo_lat").alias("lat"), F.col("geo_lon").alias("long"),
         "geo_score"), ["case_number", "df_address", "df_city", "df_zip", "lat", "long"])
+
+
+def workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header cells of every intact report workbook under unique names: expected, extra or missing."""
+    files = read_table(spark, data_dir, "report_workbooks").select(F.col("path").alias("source_file"), "content")
+    found = workbooks.workbook_columns(files).where("error IS NULL")
+    return found.select(F.col("source_file").alias("path"), "name", "position", "header", "status")
