@@ -1,11 +1,9 @@
-"""Layer-wide shape jobs: coordinate alignment, dissolving and simplification."""
+"""Layer-wide shape jobs: coordinate alignment, simplification and publishers' attributes."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,23 +19,58 @@ SNAP_DECIMALS = 9
 
 
 def _map_vertices(geom: Column, fn) -> Column:
-    return F.transform(geom, lambda poly: F.transform(poly, lambda ring: F.transform(ring, fn)))
+    return F.transform(geom, lambda poly: F.transform(poly, lambda ring: F.transform(ring, lambda v: fn(v))))
+
+
+class LambertConic:
+    """A Lambert conformal conic projection with two standard parallels, inverted as column expressions.
+
+    Angles are in degrees, the false origin in metres; the latitude comes from its series in the
+    conformal latitude, exact to well below a millimetre.
+    """
+
+    def __init__(self, parallels: tuple[float, float], origin: tuple[float, float], false: tuple[float, float], radius: float, flattening: float):
+        e2 = flattening * (2 - flattening)
+        e = math.sqrt(e2)
+        scale = lambda lat: math.cos(lat) / math.sqrt(1 - e2 * math.sin(lat) ** 2)
+        shrink = lambda lat: math.tan(math.pi / 4 - lat / 2) * ((1 + e * math.sin(lat)) / (1 - e * math.sin(lat))) ** (e / 2)
+        south, north, base = (math.radians(a) for a in (*parallels, origin[1]))
+        self.cone = (math.log(scale(south)) - math.log(scale(north))) / (math.log(shrink(south)) - math.log(shrink(north)))
+        self.reach = radius * scale(south) / (self.cone * shrink(south) ** self.cone)
+        self.apex = self.reach * shrink(base) ** self.cone
+        self.meridian, self.false = origin[0], false
+        self.series = (e2 / 2 + 5 * e2 ** 2 / 24 + e2 ** 3 / 12 + 13 * e2 ** 4 / 360, 7 * e2 ** 2 / 48 + 29 * e2 ** 3 / 240 + 811 * e2 ** 4 / 11520,
+                       7 * e2 ** 3 / 120 + 81 * e2 ** 4 / 1120, 4279 * e2 ** 4 / 161280)
+
+    def to_degrees(self, x: Column, y: Column) -> Column:
+        """[lon, lat] of a projected point in the northern hemisphere."""
+        east, south = x - F.lit(self.false[0]), F.lit(self.apex + self.false[1]) - y
+        conformal = F.lit(math.pi / 2) - 2 * F.atan(F.pow(F.hypot(east, south) / self.reach, F.lit(1 / self.cone)))
+        lat = conformal
+        for n, factor in enumerate(self.series, 1):
+            lat = lat + F.lit(factor) * F.sin(2 * n * conformal)
+        return F.array(F.degrees(F.atan2(east, south)) / self.cone + F.lit(self.meridian), F.degrees(lat))
+
+
+# Projected systems by code: NAD83 / Texas North Central.
+CONICS = {32138: LambertConic((32 + 8 / 60, 33 + 58 / 60), (-98.5, 31 + 40 / 60), (600_000.0, 2_000_000.0), 6_378_137.0, 1 / 298.257222101)}
 
 
 def align_crs(layer: DataFrame, target_srid: int = 4269, geom: str = "geometry", srid: str = "srid") -> DataFrame:
     """Bring every polygon to the geographic system ``target_srid``.
 
-    Geographic codes 4269 and 4326 are taken as equal; Web Mercator (3857) is inverted
-    in closed form.  Any other code stops the job with an error rather than mixing
+    Geographic codes 4269 and 4326 are taken as equal; Web Mercator (3857) and the conic systems in
+    ``CONICS`` are inverted in closed form.  Any other code stops the job with an error rather than mixing
     systems in a spatial join.
     """
     s = F.col(srid)
     r = F.lit(WEB_MERCATOR_RADIUS)
     from_mercator = _map_vertices(F.col(geom), lambda v: F.array(
         F.degrees(v[0] / r), F.degrees(F.lit(2.0) * F.atan(F.exp(v[1] / r)) - F.lit(math.pi / 2))))
-    aligned = (F.when(s.isin(*GEOGRAPHIC_SRIDS), F.col(geom))
-                .when(s == WEB_MERCATOR, from_mercator)
-                .otherwise(F.raise_error(F.concat(F.lit("unsupported srid "), s.cast("string")))))
+    aligned = F.when(s.isin(*GEOGRAPHIC_SRIDS), F.col(geom)).when(s == WEB_MERCATOR, from_mercator)
+    for code, conic in CONICS.items():
+        aligned = aligned.when(s == code, _map_vertices(F.col(geom), lambda v, conic=conic: conic.to_degrees(v[0], v[1])))
+    aligned = aligned.otherwise(F.raise_error(F.concat(F.lit("unsupported srid "), s.cast("string"))))
     return layer.withColumn(geom, aligned).withColumn(srid, F.lit(target_srid))
 
 
@@ -119,85 +152,6 @@ def reassemble(ring_rows: DataFrame, keys: list[str], layer: DataFrame, geom: st
     return layer.drop(geom).join(rows, keys)
 
 
-# ---------------------------------------------------------------------------
-# Dissolve
-
-def _chain_rings(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Chain directed boundary edges of one group into closed rings and nest holes."""
-    out_key = pdf["_g"].iloc[0]
-    nxt: dict = {}
-    for x1, y1, x2, y2 in zip(pdf.x1, pdf.y1, pdf.x2, pdf.y2):
-        nxt.setdefault((x1, y1), []).append((x2, y2))
-    rings = []
-    while nxt:
-        start = next(iter(nxt))
-        ring = [start]
-        cur = start
-        while True:
-            targets = nxt.get(cur)
-            if not targets:
-                break
-            step = targets.pop()
-            if not targets:
-                del nxt[cur]
-            cur = step
-            ring.append(cur)
-            if cur == start:
-                break
-        if len(ring) >= 4 and ring[0] == ring[-1]:
-            rings.append(np.array(ring))
-    shells, holes = [], []
-    for ring in rings:
-        x, y = ring[:, 0], ring[:, 1]
-        signed = 0.5 * float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
-        (shells if signed > 0 else holes).append(ring)
-
-    def inside(pt, ring):
-        x, y = ring[:-1, 0], ring[:-1, 1]
-        x2, y2 = np.roll(x, -1), np.roll(y, -1)
-        spans = (y > pt[1]) != (y2 > pt[1])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            xs = x + (pt[1] - y) * (x2 - x) / (y2 - y)
-        return bool(np.sum(spans & (pt[0] < xs)) % 2)
-
-    polys = [[s.tolist()] for s in shells]
-    for h in holes:
-        for i, s in enumerate(shells):
-            if inside(h[0], s):
-                polys[i].append(h.tolist())
-                break
-    return pd.DataFrame({"_g": [out_key], "geometry": [polys]})
-
-
-def dissolve(layer: DataFrame, group_col: str, keys: list[str], geom: str = "geometry") -> DataFrame:
-    """Union the polygons of each ``group_col`` value into one outline.
-
-    Edges are oriented (shells counter-clockwise), snapped to a fine grid and cancelled
-    where two polygons of the group share them in opposite directions; the remaining
-    boundary edges of each group are chained into rings on the executors.  Neighbours
-    must share their border vertices.
-    """
-    e = geo.edges(layer.select(*keys, group_col, geom), keys + [group_col], geom)
-    e = e.select(*keys, group_col, "part", "ring", snap(F.col("x1")).alias("x1"), snap(F.col("y1")).alias("y1"),
-                 snap(F.col("x2")).alias("x2"), snap(F.col("y2")).alias("y2"))
-    sa = geo.ring_signed_areas(e, keys + [group_col])
-    e = e.join(sa, keys + [group_col, "part", "ring"])
-    flip = ((F.col("ring") == 0) & (F.col("signed_area") < 0)) | ((F.col("ring") > 0) & (F.col("signed_area") > 0))
-    e = e.select(F.col(group_col).alias("_g"),
-                 F.when(flip, F.col("x2")).otherwise(F.col("x1")).alias("x1"),
-                 F.when(flip, F.col("y2")).otherwise(F.col("y1")).alias("y1"),
-                 F.when(flip, F.col("x1")).otherwise(F.col("x2")).alias("x2"),
-                 F.when(flip, F.col("y1")).otherwise(F.col("y2")).alias("y2"))
-    undirected = F.array_sort(F.array(F.struct(F.col("x1").alias("a"), F.col("y1").alias("b")),
-                                      F.struct(F.col("x2").alias("a"), F.col("y2").alias("b"))))
-    counted = e.withColumn("_u", undirected).groupBy("_g", "_u").agg(
-        F.count(F.lit(1)).alias("_n"), F.first(F.struct("x1", "y1", "x2", "y2")).alias("_e"))
-    boundary = counted.filter(F.col("_n") == 1).select("_g", "_e.x1", "_e.y1", "_e.x2", "_e.y2")
-    schema = "_g string, geometry array<array<array<array<double>>>>"
-    out = boundary.groupBy("_g").applyInPandas(_chain_rings, schema)
-    return out.withColumnRenamed("_g", group_col)
-
-
 def standardize_layer(layer: DataFrame, id_col: str, name_col: str, id_prefix: str = "",
                       name_suffixes: tuple[str, ...] = (), name_overrides: dict[str, str] | None = None) -> DataFrame:
     """Map a publisher's boundary attributes to ``id`` and ``name``.

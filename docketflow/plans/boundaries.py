@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from docketflow.operators import census as census_ops
 from docketflow.operators import geometry as geo
+from docketflow.operators import outlines
 from docketflow.operators import schools
 from docketflow.operators import shapes
 from docketflow.operators import spatial
-from docketflow.session import cut_lineage, new_output_dir
+from docketflow.operators.joins import join_same
+from docketflow.session import cut_lineage, new_output_dir, stored
+from docketflow.sources import geojson
 from docketflow.sources.tables import read_table
 from docketflow.sources.writers import write_feature_collections, write_parquet
 
@@ -209,7 +212,26 @@ def dissolve_layer(spark: SparkSession, data_dir: str, layer: str = "subprecinct
     their precinct (the sub-precinct id less its last two characters)."""
     b = _bounds(spark, data_dir).filter((F.col("layer") == layer) & (F.col("vintage") == vintage))
     b = b.withColumn("group_id", F.expr("substring(id, 1, length(id) - 2)"))
-    return shapes.dissolve(b, "group_id", ["id"]).select("group_id", "geometry")
+    return outlines.dissolve(b, ["group_id"])
+
+
+def import_zone_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School zones as publishers deliver them, brought to one outline per zone in longitude and latitude.
+
+    The zone's pieces are united in the file's own coordinates.  The layer is also written as map features, one
+    collection a file."""
+    features = geojson.parse_features(read_table(spark, data_dir, "zone_features")).where("geometry IS NOT NULL")
+    features = shapes.standardize_layer(features.select("file", "id", "name", "srid", "geometry"), "id", "name")
+    zone = ["file", "id", "name", "srid"]
+    features = stored(features)
+    tolerance = F.when(F.col("srid").isin(*shapes.GEOGRAPHIC_SRIDS), outlines.DEGREES).otherwise(outlines.METRES)
+    counts = features.groupBy(*zone).agg(F.count("*").alias("features"))
+    united = outlines.dissolve(features, zone, tolerance)
+    layer = stored(shapes.align_crs(join_same(united, counts, zone)))
+    areas = geo.polygon_areas(layer, zone[:3])
+    out = join_same(layer, areas, zone[:3], "left").select(*zone[:3], "features", F.coalesce("area_m2", F.lit(0.0)).alias("area_m2"), "geometry")
+    write_feature_collections(feature_json(layer.withColumn("layer", F.col("file"))), new_output_dir(spark, "zone_layers"))
+    return out
 
 
 def simplify_layer(spark: SparkSession, data_dir: str, keep: float = 0.2) -> DataFrame:

@@ -32,9 +32,10 @@ from docketflow.operators import master_reports as rep
 from docketflow.operators import matching
 from docketflow.operators import notes as note_ops
 from docketflow.operators import party
+from docketflow.operators.joins import join_same
 from docketflow.session import cut_lineage, new_output_dir, stored
 from docketflow.sources import workbooks
-from docketflow.sources.store import Store, same
+from docketflow.sources.store import Store
 from docketflow.sources.tables import MASTER_COLUMNS, MASTER_REPORT_COLUMNS, PARTY_CELLS, read_table
 from docketflow.sources.writers import write_csv, write_parquet
 
@@ -186,7 +187,7 @@ def _add(store: Store, batch: DataFrame, ledger_rows: DataFrame, queue: DataFram
     address = ["df_address", "df_city", "df_state", "df_zip"]
     # an address is queued once, under the first of its cases
     found = found.groupBy(*address).agg(F.min(F.struct("case_number", "lat", "long")).alias("first")).select("first.*", *address)
-    store.append(QUEUE, run, found.join(known, same(found, known, address), "left_anti"), "df_address")
+    store.append(QUEUE, run, join_same(found, known, address, "left_anti"), "df_address")
     store.append(LEDGER, run, ledger_rows, "path")
 
 
