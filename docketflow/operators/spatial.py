@@ -1,59 +1,78 @@
 """Spatial joins between points (lon, lat columns) and polygon layers.
 
 A point is in a polygon when it lies inside it or on its boundary, by the even-odd rule
-over all rings (rings closed implicitly).  Joins are equi-joins on grid cells: a point
-meets the polygons whose bounding boxes touch its cell, then only the polygon edges
-that cross the point's horizontal band are tested.  Distinct coordinates are tested
-once and the result joined back, so repeated addresses cost nothing extra.
+over all rings (rings closed implicitly).  A layer becomes an index of flat grid cells: each holds the
+polygons that cover it whole, and for the others just the edges that decide.  Each row looks up the
+one cell of its point and is tested in place, so the rows are read once and, where the index is small enough
+for Spark to broadcast it, never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.operators import geometry as geo
-from docketflow.operators.joins import size_checked_broadcast
+from docketflow.session import stored
 
+# Cells are this many times flatter than wide, so that few edges cross each.
+BANDS_PER_CELL = 8
+# No coordinate has a cell number like this.
+_NOWHERE = -(2 ** 40)
 
-def band_edges(edge_df: DataFrame, cell: float) -> DataFrame:
-    """Edges exploded over the horizontal bands (rows of grid cells) they span."""
-    y0 = geo.cell_of(F.least("y1", "y2"), cell)
-    y1 = geo.cell_of(F.greatest("y1", "y2"), cell)
-    return edge_df.withColumn("band", F.explode(F.sequence(y0, y1)))
 
+def _contains(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a point is inside or on the edges x1, y1, x2, y2 of a polygon."""
+    def crosses(e):
+        return F.when((e["y1"] > y) != (e["y2"] > y), x < e["x1"] + (y - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])).otherwise(F.lit(False))
 
-# Edge bands are this many times finer than grid cells, so a point is tested only
-# against the few edges near its latitude even for long, detailed borders.
-BANDS_PER_CELL = 8
+    def touches(e):
+        return (((e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"]) == 0)
+                & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])) & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
 
+    return F.aggregate(edges, F.lit(False), lambda inside, e: inside != crosses(e)) | F.exists(edges, touches)
 
-def point_memberships(points: DataFrame, layer: DataFrame, key: str, lon: str = "lon", lat: str = "lat",
-                      cell: float = geo.DEFAULT_CELL_DEG, geom: str = "geometry",
-                      bands_per_cell: int = BANDS_PER_CELL) -> DataFrame:
-    """(lon, lat, key) for every distinct non-NULL point and every polygon containing it."""
-    poly = layer.select(key, geom)
-    band = cell / bands_per_cell
-    cells = size_checked_broadcast(geo.bbox_cells(poly, [key], cell, geom))
-    bands = size_checked_broadcast(
-        band_edges(geo.edges(poly, [key], geom), band).select(key, "band", "x1", "y1", "x2", "y2"))
-    pts = (points.select(F.col(lon).alias("px"), F.col(lat).alias("py"))
-                 .filter(F.col("px").isNotNull() & F.col("py").isNotNull()).distinct()
-                 .withColumn("cx", geo.cell_of("px", cell)).withColumn("cy", geo.cell_of("py", cell))
-                 .withColumn("pb", geo.cell_of("py", band)))
-    cand = pts.join(cells, ["cx", "cy"]).select("px", "py", "pb", key)
-    tests = cand.join(bands, [cand[key] == bands[key], cand["pb"] == bands["band"]]).select(
-        "px", "py", cand[key].alias(key), "x1", "y1", "x2", "y2")
-    px, py = F.col("px"), F.col("py")
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    spans = (y1 > py) != (y2 > py)
-    crosses = F.when(spans, px < x1 + (py - y1) * (x2 - x1) / (y2 - y1)).otherwise(F.lit(False))
-    on_edge = ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0) & \
-        (px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2)) & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2))
-    hits = tests.groupBy("px", "py", key).agg(
-        (F.sum(crosses.cast("int")) % 2 == 1).alias("_inside"), F.bool_or(on_edge).alias("_edge"))
-    return (hits.filter(F.col("_inside") | F.col("_edge"))
-                .select(F.col("px").alias(lon), F.col("py").alias(lat), key))
+
+def area_index(layer: DataFrame, values: list[str], cell: float = geo.DEFAULT_CELL_DEG, geom: str = "geometry") -> DataFrame:
+    """(cx, band, areas): for each grid cell, the ``values`` of the polygons that reach into it.
+
+    ``edges`` beside them is NULL where the polygon covers the whole cell; else it holds the polygon's edges in
+    the cell's band that are not to the left of the cell.  Equal rows of the layer count once.
+    """
+    height = cell / BANDS_PER_CELL
+    polygons = layer.select(F.xxhash64(*values, geom).alias("_p"), F.struct(*values).alias("_v"), geom)
+    edge = geo.edges(polygons, ["_p", "_v"], geom)
+    band = F.explode(F.sequence(geo.cell_of(F.least("y1", "y2"), height), geo.cell_of(F.greatest("y1", "y2"), height)))
+    bands = edge.withColumn("band", band).groupBy("_p", "band").agg(
+        F.any_value("_v").alias("_v"), F.collect_set(F.struct("x1", "y1", "x2", "y2")).alias("edges"), F.min(F.least("x1", "x2")).alias("west"), F.max(F.greatest("x1", "x2")).alias("east"))
+    cells = bands.select("_v", "band", "edges", F.explode(F.sequence(geo.cell_of("west", cell), geo.cell_of("east", cell))).alias("cx"))
+    # a point may lie a rounding error outside its cell
+    west, east = F.col("cx") * cell - cell * 1e-6, (F.col("cx") + 1) * cell + cell * 1e-6
+    cells = cells.withColumn("edges", F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= west))
+    cut = F.exists("edges", lambda e: F.least(e["x1"], e["x2"]) <= east)
+    whole = _contains(F.col("edges"), (F.col("cx") + 0.5) * cell, (F.col("band") + 0.5) * height)
+    # an edge that ends within the band beside the cell changes what lies right of only some of its points
+    ends = F.exists("edges", lambda e: (F.floor(e["y1"] / height) == F.col("band")) | (F.floor(e["y2"] / height) == F.col("band")))
+    cells = cells.withColumn("_cut", cut | ends).where(F.col("_cut") | whole)
+    return cells.groupBy("cx", "band").agg(F.collect_list(F.struct("_v.*", F.when(F.col("_cut"), F.col("edges")).alias("edges"))).alias("areas"))
+
+
+def containing(rows: DataFrame, layer: DataFrame, values: list[str], out: str = "areas", lon: str = "lon", lat: str = "lat",
+               cell: float = geo.DEFAULT_CELL_DEG, geom: str = "geometry") -> DataFrame:
+    """The rows with an array ``out`` of the ``values`` of every polygon that contains their point.
+
+    It is empty where none does or a coordinate is NULL.  Rows without a point are spread by their first column if the
+    index is too large to broadcast.
+    """
+    index = stored(area_index(layer, values, cell, geom))
+    x, y = F.col(lon), F.col(lat)
+    nowhere = F.lit(_NOWHERE) - F.pmod(F.xxhash64(rows.columns[0]), F.lit(4096))
+    has_point = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    placed = rows.withColumn("_cx", F.when(has_point, geo.cell_of(x, cell)).otherwise(nowhere)).withColumn("_band", geo.cell_of(y, cell / BANDS_PER_CELL))
+    index = index.select(F.col("cx").alias("_cx"), F.col("band").alias("_band"), F.col("areas").alias("_areas"))
+    found = F.filter("_areas", lambda a: a["edges"].isNull() | _contains(a["edges"], x, y))
+    found = F.transform(found, lambda a: F.struct(*[a[v].alias(v) for v in values]))
+    return placed.join(index, ["_cx", "_band"], "left").select(*[F.col(f"`{c}`") for c in rows.columns], F.coalesce(found, F.array()).alias(out))
 
 
 def join_points(rows: DataFrame, layer: DataFrame, key: str, how: str = "left", lon: str = "lon",
@@ -63,39 +82,17 @@ def join_points(rows: DataFrame, layer: DataFrame, key: str, how: str = "left",
     ``how='left'`` keeps rows with no point or no containing polygon once, with a NULL
     key; ``'inner'`` keeps matched rows; ``'left_semi'`` keeps each matched row once.
     """
-    m = point_memberships(rows, layer, key, lon, lat, cell, geom)
-    m = m.select(F.col(lon).alias("_mlon"), F.col(lat).alias("_mlat"), key)
+    found = containing(rows, layer, [key], "_areas", lon, lat, cell, geom)
     if how == "left_semi":
-        return rows.join(m, [rows[lon] == m["_mlon"], rows[lat] == m["_mlat"]], "left_semi")
-    key_type = layer.schema[key].dataType
-    return join_on_point(rows, m, lon, lat, how, {key: key_type}).drop("_mlon", "_mlat")
-
-
-def has_point(lon: str = "lon", lat: str = "lat"):
-    return F.col(lon).isNotNull() & F.col(lat).isNotNull()
-
+        return found.where(F.size("_areas") > 0).drop("_areas")
+    explode = F.explode_outer if how == "left" else F.explode
+    return found.withColumn(key, explode(F.col("_areas")[key])).drop("_areas")
 
-def join_on_point(rows: DataFrame, tags: DataFrame, lon: str, lat: str, how: str = "left",
-                  tag_types: dict | None = None, tag_lon: str = "_mlon", tag_lat: str = "_mlat") -> DataFrame:
-    """Join per-point tags back to rows on their exact coordinates.
 
-    Rows without a point never match, so for a left join they bypass the shuffle and
-    are appended with NULL tags; otherwise all of them would meet in the one shuffle
-    partition of the NULL key.
-    """
-    with_pt = rows.filter(has_point(lon, lat))
-    joined = with_pt.join(tags, [with_pt[lon] == tags[tag_lon], with_pt[lat] == tags[tag_lat]], how)
-    if how != "left":
-        return joined
-    no_pt = rows.filter(~has_point(lon, lat))
-    for c in tags.columns:
-        dtype = (tag_types or {}).get(c, tags.schema[c].dataType)
-        no_pt = no_pt.withColumn(c, F.lit(None).cast(dtype))
-    return joined.unionByName(no_pt)
-
-
-def polygon_key(layer_col: str = "layer", vintage_col: str = "vintage", id_col: str = "id"):
-    return F.concat_ws("\u0001", F.col(layer_col), F.col(vintage_col).cast("string"), F.col(id_col))
+def point_memberships(points: DataFrame, layer: DataFrame, key: str, lon: str = "lon", lat: str = "lat",
+                      cell: float = geo.DEFAULT_CELL_DEG, geom: str = "geometry") -> DataFrame:
+    """(lon, lat, key) for every distinct non-NULL point and every polygon containing it."""
+    return join_points(points.select(lon, lat).distinct(), layer, key, "inner", lon, lat, cell, geom)
 
 
 def polygons_intersecting(layer: DataFrame, region: DataFrame, key: str, region_key: str,

@@ -14,37 +14,23 @@ TAG_LAYERS = [("tract", "tract_id"), ("council", "council_id"), ("zip", "zip_pol
               ("elementary", "elem_id"), ("middle", "midd_id"), ("high", "high_id")]
 
 
-def point_tags(rows: DataFrame, boundaries: DataFrame, layers: list[tuple[str, str]], vintage: int | None = 2020,
-               lon: str = "lon", lat: str = "lat", names: bool = False) -> DataFrame:
-    """Per distinct point: one array column per layer with the ids of the polygons that
-    contain it (and, with ``names``, an array of (id, name) structs)."""
-    return point_tags_multi(rows, boundaries, [(l, c, vintage, names) for l, c in layers], lon, lat)
-
-
-def point_tags_multi(rows: DataFrame, boundaries: DataFrame, specs: list[tuple], lon: str = "lon",
-                     lat: str = "lat") -> DataFrame:
-    """Per distinct point, for each spec (layer, column, vintage or None, with names):
-    the containing polygons of that layer, all found in one membership pass."""
-    cond = None
+def tag_points(rows: DataFrame, boundaries: DataFrame, specs: list[tuple], lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Add one array column for each spec (layer, column, vintage or None, with names).
+
+    It holds the ids of that layer's polygons that contain the row's point, or with names their (id, name); all
+    layers are looked up at once."""
+    wanted = lambda area, layer, vintage: (area["layer"] == layer) & (F.lit(True) if vintage is None else area["vintage"] == vintage)
+    any_layer = F.lit(False)
     for layer, _, vintage, _ in specs:
-        c = F.col("layer") == layer
-        if vintage is not None:
-            c = c & (F.col("vintage") == vintage)
-        cond = c if cond is None else cond | c
-    polys = boundaries.filter(cond).select(
-        F.concat_ws("\u0001", "layer", F.col("vintage").cast("string"), "id").alias("_pk"),
-        "layer", "vintage", "id", "name", "geometry")
-    members = spatial.point_memberships(rows, polys, "_pk", lon, lat)
-    attrs = size_checked_broadcast(polys.select("_pk", "layer", "vintage", "id", "name"))
-    members = members.join(attrs, "_pk")
-    aggs = []
-    for layer, col, vintage, names in specs:
-        hit = F.col("layer") == layer
-        if vintage is not None:
-            hit = hit & (F.col("vintage") == vintage)
-        value = F.struct("id", "name") if names else F.col("id")
-        aggs.append(F.collect_list(F.when(hit, value)).alias(col))
-    return members.groupBy(F.col(lon).alias("_tlon"), F.col(lat).alias("_tlat")).agg(*aggs)
+        any_layer |= wanted(boundaries, layer, vintage)
+    found = spatial.containing(rows, boundaries.filter(any_layer), ["layer", "vintage", "id", "name"], "_areas", lon, lat)
+
+    def tag(layer, vintage, names):
+        held = F.filter("_areas", lambda a: wanted(a, layer, vintage))
+        return F.transform(held, lambda a: F.struct(a["id"].alias("id"), a["name"].alias("name")) if names else a["id"])
+
+    tags = {column: tag(layer, vintage, names) for layer, column, vintage, names in specs}
+    return found.withColumns(tags).drop("_areas")
 
 
 def _explode_map_tags(j: DataFrame, layers) -> DataFrame:
@@ -60,9 +46,7 @@ def tag_geographies(rows: DataFrame, boundaries: DataFrame, layers=TAG_LAYERS, v
     """Add one id column per layer; a row repeats for every combination of containing
     polygons and gets NULL for a layer without one.  The ZIP polygon's id replaces the
     text ZIP for rows with a point; rows without a point keep their text ZIP."""
-    tags = point_tags(rows, boundaries, layers, vintage)
-    j = spatial.join_on_point(rows, tags, "lon", "lat", "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
-    return _explode_map_tags(j, layers)
+    return _explode_map_tags(tag_points(rows, boundaries, [(layer, column, vintage, False) for layer, column in layers]), layers)
 
 
 def _name_cities(j: DataFrame, places: DataFrame, aliases: DataFrame, text_city: str) -> DataFrame:
@@ -87,17 +71,12 @@ def resolve_city(rows: DataFrame, boundaries: DataFrame, aliases: DataFrame, tex
     Adds city_name and city_id; a row repeats once per containing place.
     """
     places = boundaries.filter(F.col("layer") == "place")
-    tags = point_tags(rows, places, [("place", "_places")], vintage=None, lon=lon, lat=lat, names=True)
-    j = spatial.join_on_point(rows, tags, lon, lat, "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
-    return _name_cities(j, places, aliases, text_city)
+    return _name_cities(tag_points(rows, places, [("place", "_places", None, True)], lon, lat), places, aliases, text_city)
 
 
 def tag_all(rows: DataFrame, boundaries: DataFrame, aliases: DataFrame, layers=TAG_LAYERS, vintage: int = 2020,
             text_city: str = "city_id") -> DataFrame:
-    """``tag_geographies`` and ``resolve_city`` together, with one membership pass and
-    one join back for all layers."""
+    """``tag_geographies`` and ``resolve_city`` together, with one look-up for all layers."""
     specs = [(l, c, vintage, False) for l, c in layers] + [("place", "_places", None, True)]
-    tags = point_tags_multi(rows, boundaries, specs)
-    j = spatial.join_on_point(rows, tags, "lon", "lat", "left", tag_lon="_tlon", tag_lat="_tlat").drop("_tlon", "_tlat")
-    j = _explode_map_tags(j, layers)
+    j = _explode_map_tags(tag_points(rows, boundaries, specs), layers)
     return _name_cities(j, boundaries.filter(F.col("layer") == "place"), aliases, text_city)

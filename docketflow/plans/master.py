@@ -10,7 +10,7 @@ from docketflow.functions import text
 from docketflow.functions.numbers import parse_exact, parse_money
 from docketflow.operators import master_reports as rep
 from docketflow.operators import notes as note_ops
-from docketflow.operators import spatial
+from docketflow.operators import spatial, tagging
 from docketflow.plans.sqlspatial import edges_cte, membership_cte
 from docketflow.sources.tables import MASTER_COLUMNS, MASTER_REPORT_COLUMNS, read_table
 from docketflow.sources.writers import publish
@@ -245,40 +245,17 @@ WHERE EXISTS (SELECT 1 FROM m WHERE m.px = c.X AND m.py = c.Y)
 """
 
 
-def _year_to_vintage(years: DataFrame, vintages: DataFrame, max_lag: int = 1) -> DataFrame:
-    """(y, v): the newest vintage v <= y, kept only when y - v <= max_lag.
-
-    Each vintage is expanded to the years it may serve (v .. v + max_lag), so the
-    lookup is an equi-join on the year.
-    """
-    served = vintages.select("v", F.explode(F.sequence(F.col("v"), F.col("v") + max_lag)).alias("y"))
-    return years.join(served, "y").groupBy("y").agg(F.max("v").alias("v"))
-
-
 def districts_in_force(rows: DataFrame, districts: DataFrame, lon: str, lat: str, date_col: str,
                        max_lag: int = 1) -> DataFrame:
     """Rows joined with the house district containing their point in the map in force
     in their filing year (a map serves at most ``max_lag`` years after its vintage).
     Adds vintage and district_id; one row per containing district, else NULLs."""
-    keyed = districts.select(F.concat_ws("|", F.col("vintage").cast("string"), "id").alias("_dk"),
-                             "vintage", "id", "geometry")
-    members = spatial.point_memberships(rows, keyed, "_dk", lon, lat)
-    members = members.join(F.broadcast(keyed.select("_dk", F.col("vintage").alias("_mv"), F.col("id").alias("_mid"))), "_dk")
-    vintages = keyed.select(F.col("vintage").alias("v")).distinct()
-    years = rows.select(F.year(date_col).alias("y")).filter(F.col("y").isNotNull()).distinct()
-    ymap = _year_to_vintage(years, vintages, max_lag)
-    with_v = rows.withColumn("_y", F.year(date_col)).join(
-        F.broadcast(ymap.withColumnRenamed("y", "_y").withColumnRenamed("v", "_v")), "_y", "left")
-    m = members.select(F.col(lon).alias("_mlon"), F.col(lat).alias("_mlat"), "_mv", "_mid")
-    # rows without a point or without a map in force cannot match; keep them out of the shuffle
-    matchable = spatial.has_point(lon, lat) & F.col("_v").isNotNull()
-    cond = [with_v[lon] == m["_mlon"], with_v[lat] == m["_mlat"], with_v["_v"] == m["_mv"]]
-    out = with_v.filter(matchable).join(m, cond, "left").unionByName(
-        with_v.filter(~matchable).withColumn("_mlon", F.lit(None).cast("double")).withColumn(
-            "_mlat", F.lit(None).cast("double")).withColumn("_mv", F.lit(None).cast("int")).withColumn(
-            "_mid", F.lit(None).cast("string")))
-    return out.withColumn("vintage", F.col("_mv")).withColumn("district_id", F.col("_mid")) \
-              .drop("_mlon", "_mlat", "_mv", "_mid", "_y", "_v")
+    vintages = F.array(*[F.lit(r.vintage) for r in districts.select("vintage").distinct().collect()]).cast("array<int>")
+    year = F.year(date_col)
+    newest = F.array_max(F.filter(vintages, lambda v: v <= year))
+    found = spatial.containing(rows, districts, ["vintage", "id"], "_areas", lon, lat)
+    held = F.filter("_areas", lambda a: (a["vintage"] == newest) & (year - newest <= max_lag))
+    return found.withColumn("_area", F.explode_outer(held)).select(*rows.columns, "_area.vintage", F.col("_area.id").alias("district_id"))
 
 
 def vintage_district_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,14 +283,12 @@ def research_tract_extract(spark: SparkSession, data_dir: str, county: str = "90
     """Geocoded master rows inside one county, with the containing 2010 and 2020 tract
     ids and names side by side; written as a headed CSV extract."""
     m = _master(spark, data_dir).filter(F.col("X").isNotNull() & F.col("Y").isNotNull())
-    region = _layer(spark, data_dir, "county").filter(F.col("id") == county).select("id", "geometry")
-    rows = spatial.join_points(m, region, "id", "left_semi", lon="X", lat="Y")
+    specs = [("county", "_county", None, False), ("tract", "_2010", 2010, True), ("tract", "_2020", 2020, True)]
+    areas = read_table(spark, data_dir, "boundaries").filter((F.col("layer") != "county") | (F.col("id") == county))
+    rows = tagging.tag_points(m, areas, specs, "X", "Y").where(F.size("_county") > 0)
     for vintage in (2010, 2020):
-        tracts = _layer(spark, data_dir, "tract", vintage)
-        rows = spatial.join_points(rows, tracts.select(F.col("id").alias(f"GEOID_{vintage}"), "geometry"),
-                                   f"GEOID_{vintage}", "left", lon="X", lat="Y")
-        names = tracts.select(F.col("id").alias(f"_g{vintage}"), F.col("name").alias(f"NAME_{vintage}"))
-        rows = rows.join(F.broadcast(names), rows[f"GEOID_{vintage}"] == names[f"_g{vintage}"], "left").drop(f"_g{vintage}")
+        rows = rows.withColumn(f"_{vintage}", F.explode_outer(f"_{vintage}")).withColumns(
+            {f"GEOID_{vintage}": F.col(f"_{vintage}.id"), f"NAME_{vintage}": F.col(f"_{vintage}.name")})
     out = rows.select(*MASTER_REPORT_COLUMNS, "GEOID_2010", "NAME_2010", "GEOID_2020", "NAME_2020",
                       F.col("X").alias("lon"), F.col("Y").alias("lat"), F.substring("df_zip", 1, 5).alias("zip"))
     return publish(out, "research_tract_extract")
