@@ -214,6 +214,17 @@ def _strips(edge_df: DataFrame, width: float) -> DataFrame:
              .filter(F.col("hi") > F.col("lo")))
 
 
+def _mean_edge_width(layers: list[DataFrame], geom: str) -> float:
+    """How far an edge reaches from west to east on average, in degrees (0 without edges)."""
+    total = n = 0
+    for layer in layers:
+        rings = layer.select(F.explode(F.flatten(F.col(geom))).alias("r"))
+        steps = F.aggregate(F.sequence(F.lit(1), F.size("r") - 1), F.lit(0.0), lambda t, i: t + F.abs(F.col("r")[i][0] - F.col("r")[i - 1][0]))
+        row = rings.where(F.size("r") > 1).agg(F.sum(steps), F.sum(F.size("r") - 1)).first()
+        total, n = total + (row[0] or 0), n + (row[1] or 0)
+    return total / n if n else 0.0
+
+
 def _y_at(x, x1, y1, x2, y2) -> Column:
     return y1 + (x - x1) * (y2 - y1) / (x2 - x1)
 
@@ -227,11 +238,14 @@ def intersection_areas(a: DataFrame, a_key: str, b: DataFrame, b_key: str,
     clockwise, holes clockwise).  Edges are cut into vertical strips and joined within a
     strip and a candidate pair, so the work is a join and a sum; no clipped geometry is
     built.  Pairs that only touch get (close to) zero.
+
+    Strips are four times as wide as an edge is on average, ``cell`` at most.  So all edges together are
+    cut into few more pieces than there are edges, and a strip has few of each polygon, however detailed.
     """
     pairs = (bbox_cells(a.select(F.col(a_key).alias("_a"), geom), ["_a"], cell, geom)
              .join(bbox_cells(b.select(F.col(b_key).alias("_b"), geom), ["_b"], cell, geom), ["cx", "cy"])
              .select("_a", "_b").distinct())
-    width = math.radians(cell) * EARTH_RADIUS_M
+    width = math.radians(min(cell, 4 * _mean_edge_width([a, b], geom) or cell)) * EARTH_RADIUS_M
     ea = _strips(oriented_edges(a.select(F.col(a_key).alias("_a"), geom), ["_a"], geom), width)
     eb = _strips(oriented_edges(b.select(F.col(b_key).alias("_b"), geom), ["_b"], geom), width)
     ea = ea.select("_a", "strip", F.col("x1").alias("ax1"), F.col("y1").alias("ay1"), F.col("x2").alias("ax2"),

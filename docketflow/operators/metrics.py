@@ -12,20 +12,25 @@ MAP_GEOGRAPHIES = [("County", "county_id"), ("Precinct", "precinct_id"), ("Censu
 METRICS = ["tot_evic", "med_amount", "mean_amount"]
 
 
-def _stats(amount: Column):
-    """Count, exact median and mean; the mean is taken over decimals so that it does
-    not depend on the order in which partitions are added up."""
-    a = F.when(amount != 0, amount)
-    return [F.count(F.lit(1)).alias("tot_evic"), F.median(a.cast("double")).alias("med_amount"),
-            F.avg(a.cast("decimal(38,6)")).cast("double").alias("mean_amount")]
+def _monthly(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Count, exact median and mean of ``amount`` per ``keys``, where zero counts as missing.
+
+    Equal amounts are counted first, so that only distinct ones are gathered for a median, however many filings
+    an area has.  The mean is taken over decimals, so it does not depend on the order of addition.
+    """
+    amount = F.when(F.col("amount") != 0, F.col("amount")).cast("decimal(38,6)").alias("amount")
+    counted = rows.select(*keys, amount).groupBy(*keys, "amount").agg(F.count(F.lit(1)).alias("n"))
+    known = F.sum(F.when(F.col("amount").isNotNull(), F.col("n")))
+    return counted.groupBy(*keys).agg(F.sum("n").alias("tot_evic"), F.expr("percentile(cast(amount AS double), 0.5, n)").alias("med_amount"),
+                                      (F.sum(F.col("amount") * F.col("n")).cast("double") / known).alias("mean_amount"))
 
 
 def monthly_area_metrics(cases: DataFrame, area_col: str, date_col: str = "date", amount_col: str = "amount") -> DataFrame:
     """Per area and calendar month: filings (repeats included) and the median and mean
     claimed amount, where a zero amount counts as missing.  Empty areas are dropped."""
     rows = cases.filter(F.col(area_col).isNotNull() & (F.col(area_col) != ""))
-    return rows.groupBy(F.col(area_col).alias("Name"), F.year(date_col).alias("Year"),
-                        F.month(date_col).alias("Month")).agg(*_stats(F.col(amount_col)))
+    return _monthly(rows.select(F.col(area_col).alias("Name"), F.year(date_col).alias("Year"), F.month(date_col).alias("Month"),
+                                F.col(amount_col).alias("amount")), ["Name", "Year", "Month"])
 
 
 def multi_geography_metrics(cases: DataFrame, geographies=None, date_col: str = "date",
@@ -33,15 +38,13 @@ def multi_geography_metrics(cases: DataFrame, geographies=None, date_col: str =
     """The monthly statistics for several geographies stacked in one table.
 
     Each case row is unpivoted into one (Geography, Name) row per geography and all are
-    aggregated in a single shuffle, instead of one aggregation per geography.
+    aggregated together, instead of one aggregation per geography.
     """
     geographies = geographies or MAP_GEOGRAPHIES
-    pairs = F.array(*[F.struct(F.lit(label).alias("g"), F.col(col).cast("string").alias("n"))
+    pairs = F.array(*[F.struct(F.lit(label).alias("Geography"), F.col(col).cast("string").alias("Name"))
                       for label, col in geographies])
-    rows = (cases.select(F.explode(pairs).alias("_gn"), F.col(date_col).alias("_d"), F.col(amount_col).alias("_a"))
-                 .filter(F.col("_gn.n").isNotNull() & (F.col("_gn.n") != "")))
-    return rows.groupBy(F.col("_gn.n").alias("Name"), F.col("_gn.g").alias("Geography"),
-                        F.year("_d").alias("Year"), F.month("_d").alias("Month")).agg(*_stats(F.col("_a")))
+    rows = cases.select(F.year(date_col).alias("Year"), F.month(date_col).alias("Month"), F.col(amount_col).alias("amount"), F.inline(pairs))
+    return _monthly(rows.filter("Name IS NOT NULL AND Name <> ''"), ["Name", "Geography", "Year", "Month"])
 
 
 def metrics_long(stats: DataFrame) -> DataFrame:

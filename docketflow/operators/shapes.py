@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+from heapq import heapify, heappop, heappush
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from docketflow.operators import geometry as geo
+from docketflow.session import stored
 
 # Geographic systems treated as the same datum for mapping.
 GEOGRAPHIC_SRIDS = (4269, 4326)
@@ -90,55 +95,78 @@ def clean_rings(geom: str) -> Column:
 # ---------------------------------------------------------------------------
 # Simplification
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def _weights(lines: pd.Series) -> pd.Series:
+    """How much each point of a line matters: the area of its triangle when its turn comes to go.
+
+    The smallest triangle goes first, and its neighbours' triangles are measured anew.  No point weighs less than one
+    that went before it; the ends weigh infinitely much.
+    """
+
+    def weigh(line: np.ndarray) -> np.ndarray:
+        x, y = np.stack(line).T
+        n = len(x)
+        weight = np.full(n, np.inf)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        area = lambda i: abs((x[before[i]] - x[i]) * (y[after[i]] - y[i]) - (x[after[i]] - x[i]) * (y[before[i]] - y[i])) / 2
+        now = {i: area(i) for i in range(1, n - 1)}
+        heap = [(a, i) for i, a in now.items()]
+        heapify(heap)
+        least = 0.0
+        while heap:
+            size, i = heappop(heap)
+            if now.get(i) != size:
+                continue
+            weight[i] = least = max(least, size)
+            del now[i]
+            after[before[i]], before[after[i]] = after[i], before[i]
+            for j in (before[i], after[i]):
+                if j in now:
+                    now[j] = area(j)
+                    heappush(heap, (now[j], j))
+        return weight
+
+    return lines.map(weigh)
+
+
 def simplify(layer: DataFrame, keys: list[str], keep: float = 0.2, geom: str = "geometry",
              group: str | list[str] | None = "layer") -> DataFrame:
-    """Drop about (1 - keep) of the removable vertices of each layer (or ``group``), smallest effective
-    triangle first (one pass of the Visvalingam-Whyatt measure).
+    """Drop about (1 - keep) of the removable vertices of each layer (or ``group``), the least
+    telling first (Visvalingam and Whyatt's measure).
 
-    A vertex is pinned when the polygons that use it see different neighbours (a
-    junction) or when any of them pins it (a ring start), so borders shared by two
-    areas lose the same vertices on both sides.  Each ring keeps at least its three
-    most significant vertices.
+    Borders are cut into lines where the polygons that use a vertex see different neighbours and where a ring
+    starts.  Each line is simplified once for all polygons that share it, so neighbours still fit.  Its ends
+    stay, and every ring keeps at least three vertices.
     """
-    r = geo.rings(layer, keys, geom)
-    v = (r.select(*keys, "part", "ring", F.posexplode("verts").alias("seq", "xy"))
-          .withColumn("x", snap(F.col("xy")[0])).withColumn("y", snap(F.col("xy")[1])))
-    w = Window.partitionBy(*keys, "part", "ring")
-    n = F.max("seq").over(w) + 1
-    v = v.withColumn("_n", n)
-    # the explicit closing vertex, if any, duplicates the start
-    closing = (F.col("seq") == F.col("_n") - 1) & (F.col("_n") > 1)
-    first = F.first(F.struct("x", "y")).over(w.orderBy("seq"))
-    v = v.withColumn("_first", first).filter(~(closing & (F.struct("x", "y") == F.col("_first")))).drop("_first")
-    w2 = w.orderBy("seq")
-    cnt = F.count(F.lit(1)).over(w)
-    prev = F.coalesce(F.lag(F.struct("x", "y")).over(w2), F.last(F.struct("x", "y")).over(w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    nxt = F.coalesce(F.lead(F.struct("x", "y")).over(w2), F.first(F.struct("x", "y")).over(w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    v = v.withColumn("_cnt", cnt).withColumn("_p", prev).withColumn("_q", nxt)
-    area = F.abs((F.col("_p.x") - F.col("x")) * (F.col("_q.y") - F.col("y"))
-                 - (F.col("_q.x") - F.col("x")) * (F.col("_p.y") - F.col("y"))) / 2
-    pair = F.array_sort(F.array(F.struct(F.col("_p.x").alias("x"), F.col("_p.y").alias("y")),
-                                F.struct(F.col("_q.x").alias("x"), F.col("_q.y").alias("y"))))
-    v = v.withColumn("_area", area).withColumn("_pair", pair)
-    if not group:
-        v = v.withColumn("_all", F.lit(1))
-        group = "_all"
-    grp = [group] if isinstance(group, str) else group
-    per_vertex = v.groupBy(*grp, "x", "y").agg(
-        (F.countDistinct("_pair") > 1).alias("_junction"), F.bool_or(F.col("seq") == 0).alias("_start"))
-    v = v.join(per_vertex, grp + ["x", "y"])
-    pinned = F.col("_junction") | F.col("_start")
-    removable = v.filter(~pinned)
-    cut = removable.groupBy(*grp).agg(F.percentile_approx("_area", 1.0 - keep, 10000).alias("_cut"))
-    v = v.join(F.broadcast(cut), grp, "left")
-    rank = F.row_number().over(w.orderBy(F.col("_area").desc(), "seq"))
-    keepv = pinned | (F.col("_area") > F.col("_cut")) | F.col("_cut").isNull() | (F.col("_rk") <= 3)
-    kept = v.withColumn("_rk", rank).filter(keepv)
-    ring_rows = kept.groupBy(*keys, "part", "ring").agg(
-        F.array_sort(F.collect_list(F.struct("seq", F.array("x", "y").alias("xy")))).alias("_vs"))
-    ring_rows = ring_rows.select(*keys, "part", "ring", F.transform("_vs", lambda s: s["xy"]).alias("verts"))
-    ring_rows = ring_rows.withColumn("verts", F.concat("verts", F.slice("verts", 1, 1)))
-    return reassemble(ring_rows, keys, layer, geom)
+    group = [group] if isinstance(group, str) else list(group or [])
+    ring = [*keys, "part", "ring"]
+    more = [g for g in group if g not in keys]
+    r = geo.rings(layer, keys + more, geom).where(F.size("verts") > 0)
+    r = r.withColumn("verts", F.transform("verts", lambda v: F.array(snap(v[0]), snap(v[1]))))
+    # without the closing vertex
+    r = r.withColumn("verts", F.when((F.size("verts") > 1) & (F.col("verts")[0] == F.element_at("verts", -1)), F.slice("verts", 1, F.size("verts") - 1)).otherwise(F.col("verts")))
+    near = F.expr("transform(sequence(0, size(verts) - 1), i -> struct(i AS seq, verts[i] AS at, "
+                  "array_sort(array(verts[(i + size(verts) - 1) % size(verts)], verts[(i + 1) % size(verts)])) AS beside))")
+    v = r.select(*ring, *more, F.inline(near))
+    fixed = v.groupBy(*group, "at").agg(((F.min("beside") != F.max("beside")) | (F.min("seq") == 0)).alias("fixed")).where("fixed").drop("fixed")
+    pins = v.join(fixed, [*group, "at"]).groupBy(*ring).agg(F.array_sort(F.collect_list("seq")).alias("pins"))
+    line = F.expr("transform(pins, (p, i) -> slice(concat(verts, array(verts[0])), p + 1, coalesce(get(pins, i + 1), size(verts)) - p + 1))")
+    # a ring of one line needs two points besides its start, one of two lines needs one besides their ends
+    lines = r.join(pins, ring).select(*ring, *more, F.greatest(F.lit(0), 3 - F.size("pins")).alias("need"), F.posexplode(line).alias("place", "line"))
+    lines = lines.withColumn("shared", F.least("line", F.reverse("line")))
+    weighed = lines.groupBy(*group, "shared").agg(F.max("need").alias("need")).withColumn("weights", _weights("shared"))
+    weighed = stored(weighed)
+    inner = weighed.select(*group, F.explode(F.slice("weights", 2, F.size("weights") - 2)).alias("w"))
+    cut = inner.groupBy(*group).agg(F.percentile_approx("w", 1.0 - keep, 10000).alias("cut"))
+    weighed = (weighed.join(cut, group, "left") if group else weighed.crossJoin(cut)).withColumn("cut", F.coalesce("cut", F.lit(0.0)))
+    # the ends come first in this order
+    least = F.get(F.sort_array("weights", asc=False), F.col("need") + 1)
+    left = weighed.select(*group, "shared", F.filter("shared", lambda _, i: (F.col("weights")[i] > F.col("cut")) | ((F.col("need") > 0) & (F.col("weights")[i] >= least))).alias("left"))
+    lines = lines.join(left, [*group, "shared"]).withColumn("left", F.when(F.col("line") == F.col("shared"), F.col("left")).otherwise(F.reverse("left")))
+    done = lines.groupBy(*ring).agg(F.array_sort(F.collect_list(F.struct("place", "left"))).alias("lines"))
+    points = F.flatten(F.transform("lines", lambda s: F.slice(s["left"], 1, F.size(s["left"]) - 1)))
+    done = done.select(*ring, points.alias("verts")).withColumn("verts", F.concat("verts", F.slice("verts", 1, 1)))
+    return reassemble(done, keys, layer, geom)
 
 
 def reassemble(ring_rows: DataFrame, keys: list[str], layer: DataFrame, geom: str = "geometry") -> DataFrame:

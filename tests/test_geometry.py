@@ -143,3 +143,27 @@ def test_align_crs_inverts_web_mercator(spark):
     bad = spark.createDataFrame([("x", 2276, [[lonlat]])], "id string, srid int, geometry array<array<array<array<double>>>>")
     with pytest.raises(Exception):
         shapes.align_crs(bad).collect()
+
+
+def test_simplified_borders_keep_their_curves_and_still_fit(spark):
+    """Two made-up areas with a wavy border between them, an island in the second, and a copy of the island's shape."""
+    import math
+
+    import numpy as np
+
+    from docketflow.operators import outlines, shapes
+    wave = [[1 + 0.2 * math.sin(6 * t), 4 * t] for t in np.linspace(0, 1, 101)]
+    circle = [[2 + 0.5 * math.cos(a), 2 + 0.5 * math.sin(a)] for a in np.linspace(0, 2 * math.pi, 121)]
+    west, east = [[[0, 4], [0, 0], *wave]], [[[3, 0], [3, 4], *wave[::-1]], circle[::-1]]
+    rows = [("west", [west]), ("east", [east]), ("island", [[circle]]), ("speck", [[[[9, 9], [9.001, 9], [9, 9.001], [9, 9]]]])]
+    layer = spark.createDataFrame([(i, "l", [[[[float(x), float(y)] for x, y in r] for r in p] for p in g]) for i, g in rows],
+                                  "id string, layer string, geometry array<array<array<array<double>>>>")
+    got = {r.id: r.geometry for r in shapes.simplify(layer, ["id"], 0.2).collect()}
+    assert set(got) == {"west", "east", "island", "speck"} and all(r[0] == r[-1] and len(r) > 3 for g in got.values() for p in g for r in p)
+    count = lambda g: sum(len(r) for p in g for r in p)
+    assert count(got["west"]) < 30 and 15 < count(got["island"]) < 40
+    area = lambda g: sum(abs(outlines._area(np.array(r))) * (1 if n == 0 else -1) for p in g for n, r in enumerate(p))
+    # the three areas still tile the rectangle, and no curve was flattened
+    assert abs(area(got["west"]) + area(got["east"]) + area(got["island"]) - 12) < 1e-9
+    assert abs(area(got["island"]) - math.pi / 4) < 0.03
+    assert set(map(tuple, got["island"][0][0])) == set(map(tuple, got["east"][0][1]))
