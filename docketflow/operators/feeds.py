@@ -72,11 +72,8 @@ def recode_aliases(df: DataFrame, col: str, aliases: DataFrame, out: str = "city
     """Exact, case-sensitive, single-pass recode of ``col`` through the alias table.
 
     An alias whose canonical is NULL recodes to NULL; values that are no alias pass.
-    The alias table is a fixed lookup, joined by broadcast after a size check.
     """
-    from docketflow.operators.joins import size_checked_broadcast
-    table = size_checked_broadcast(alias_table(aliases).select(
-        F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical")))
+    table = alias_table(aliases).select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
     joined = df.join(table, df[col] == table["_alias"], "left")
     return joined.withColumn(out, F.when(F.col("_alias").isNotNull(), F.col("_canonical"))
                                    .otherwise(F.col(col))).drop("_alias", "_canonical")

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.functions import dates
-from docketflow.functions.numbers import parse_money, parse_number
-from docketflow.sources.tables import MASTER_REPORT_COLUMNS
 
 
 def _as_date(d) -> Column:
@@ -39,15 +37,6 @@ def amount_profile(df: DataFrame, amount: Column, group: Column, positive_only:
     return df.groupBy(group.cast("int").alias("year")).agg(*aggs)
 
 
-def master_amount_double(col: str = "amount") -> Column:
-    """Master amount text (commas removed) as DOUBLE; labels and other text are NULL."""
-    return parse_number(col)
-
-
-def master_amount_decimal(col: str = "amount") -> Column:
-    return parse_money(col, max_places=None)
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` without pulling all rows into one task.
 
@@ -71,20 +60,6 @@ def newest_first() -> list[Column]:
     return [F.col("filed_date").desc_nulls_last(), F.col("case_number").asc_nulls_last()]
 
 
-def recent_filings(master: DataFrame, as_of, days: int = 28) -> DataFrame:
-    """Filings from the last ``days`` days (as_of minus days or later), newest first."""
-    rows = master.filter(F.col("filed_date") >= F.date_sub(_as_date(as_of), days))
-    return with_position(rows.select(*MASTER_REPORT_COLUMNS), newest_first())
-
-
-def older_filings(master: DataFrame, as_of, recent_days: int = 28, horizon_days: int = 189) -> DataFrame:
-    """Filings older than ``recent_days`` but newer than ``horizon_days``, newest first."""
-    d = _as_date(as_of)
-    rows = master.filter((F.col("filed_date") > F.date_sub(d, horizon_days))
-                         & (F.col("filed_date") < F.date_sub(d, recent_days)))
-    return with_position(rows.select(*MASTER_REPORT_COLUMNS), newest_first())
-
-
 def latest_filings(master: DataFrame, n: int = 44999) -> DataFrame:
     """The ``n`` newest filings with their position (a top-k; only n rows are kept)."""
     top = master.select("case_number", "filed_date").orderBy(*newest_first()).limit(n)

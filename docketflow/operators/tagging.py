@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docketflow.operators import spatial
 from docketflow.operators.feeds import recode_aliases
-from docketflow.operators.joins import size_checked_broadcast
 
 # Polygon layer -> tag column, for the map's area layers.
 TAG_LAYERS = [("tract", "tract_id"), ("council", "council_id"), ("zip", "zip_poly_id"),
@@ -55,7 +54,7 @@ def _name_cities(j: DataFrame, places: DataFrame, aliases: DataFrame, text_city:
     by exact place name."""
     j = recode_aliases(j, text_city, aliases, out="_recoded")
     j = j.withColumn("_place", F.explode_outer(F.when(F.size("_places") > 0, F.col("_places"))))
-    by_name = size_checked_broadcast(places.groupBy(F.col("name").alias("_pname")).agg(F.min("id").alias("_pid")))
+    by_name = places.groupBy(F.col("name").alias("_pname")).agg(F.min("id").alias("_pid"))
     j = j.join(by_name, j["_recoded"] == by_name["_pname"], "left")
     matched = F.col("_place").isNotNull()
     return (j.withColumn("city_name", F.when(matched, F.trim(F.col("_place.name"))).otherwise(F.col("_recoded")))

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.functions import dates, text
-from docketflow.functions.numbers import parse_money
 from docketflow.operators import ledger as ledger_ops
 from docketflow.operators import master_reports as rep
 from docketflow.operators import matching
@@ -55,7 +54,7 @@ def accepted_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Report rows whose file is not rejected by the ledger."""
     verdicts = ledger_ops.quarantine_report_files(ledger)
     rejected = verdicts.filter(~F.col("accepted")).select(F.col("path").alias("source_file"))
-    return rows.join(F.broadcast(rejected), "source_file", "left_anti")
+    return rows.join(rejected, "source_file", "left_anti")
 
 
 def new_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -322,7 +322,7 @@ def district_filing_profile(spark: SparkSession, data_dir: str, district: str =
            .filter((F.col("level") == "house_district") & (F.col("id") == district)
                    & F.col("variable").isin("rohh", "pop_u18", "bp_u18"))
            .groupBy("year").pivot("variable", ["rohh", "pop_u18", "bp_u18"]).agg(F.max("estimate")))
-    return prof.join(F.broadcast(est), "year", "left").select(
+    return prof.join(est, "year", "left").select(
         "year", "count", "filing_amount_mean", "filing_amount_med", "amount_na_count", "amount_gt0_count",
         "amount_eq0_count", "rohh", "pop_u18", "bp_u18")
 
