@@ -2,26 +2,41 @@
 
 A report row is one case x plaintiff x defendant.  Row order matters ("first row"), so
 it is made explicit as the *file order*: the report date in the file name, then the file
-name, then the row number within the file.
+name, then the row number within the file.  It is kept as one whole number, which Spark can
+take the least of without sorting the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.functions import dates, text
+from docketflow.operators.joins import join_same
+from docketflow.session import stored
 from docketflow.sources.tables import PARTY_CELLS
 
 PL_PARTS = ["pl_first_name", "pl_middle_name", "pl_last_name"]
 DF_PARTS = ["df_first_name", "df_middle_name", "df_last_name"]
 
 
-def file_order_key() -> Column:
-    """Sort key in file order; files whose date cannot be read sort last."""
-    rd = dates.report_date_from_file("source_file")
-    return F.struct(rd.isNull().alias("undated"), rd.alias("report_date"),
-                    F.col("source_file"), F.col("source_row"))
+# Rows of a file, files of a day: what a place in file order leaves room for.
+_ROWS, _FILES = 10 ** 12, 10 ** 12
+_PLACE = "decimal(38,0)"
+
+
+def file_places(df: DataFrame) -> DataFrame:
+    """(source_file, file_place) for every report file in ``df``; files whose date cannot be read come last."""
+    day = F.coalesce(F.unix_date(dates.report_date_from_file("source_file")), F.lit(10 ** 7)).alias("day")
+    files = df.select("source_file").distinct().select("source_file", day)
+    number = F.row_number().over(Window.partitionBy("day").orderBy("source_file"))
+    return stored(files.select("source_file", (F.col("day").cast(_PLACE) * F.lit(_FILES).cast("decimal(13,0)") + number).cast(_PLACE).alias("file_place")))
+
+
+def in_file_order(df: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``place``, a number that grows in file order, given the ``file_places``."""
+    place = (F.col("file_place").cast("decimal(24,0)") * F.lit(_ROWS).cast("decimal(13,0)") + F.col("source_row")).cast(_PLACE)
+    return join_same(df, files, ["source_file"], "left").withColumn("place", place).drop("file_place")
 
 
 def clean_amounts(df: DataFrame) -> DataFrame:
@@ -95,10 +110,11 @@ def report_file_manifest(df: DataFrame) -> DataFrame:
 def dedupe_party_rows(df: DataFrame) -> DataFrame:
     """One row per distinct combination of the 24 report cells (NULL equals NULL),
     carrying the file and row number of its first occurrence in file order."""
-    first = (df.groupBy(*PARTY_CELLS)
-               .agg(F.min(file_order_key()).alias("_first")))
-    return first.select(F.col("_first.source_file").alias("source_file"),
-                        F.col("_first.source_row").alias("source_row"), *PARTY_CELLS)
+    files = file_places(df)
+    first = in_file_order(df, files).groupBy(*PARTY_CELLS).agg(F.min("place").alias("place"))
+    row = F.pmod("place", F.lit(_ROWS).cast(_PLACE))
+    first = first.withColumns({"source_row": row.cast("long"), "file_place": ((F.col("place") - row) / F.lit(_ROWS)).cast(_PLACE)})
+    return first.join(files, "file_place", "left").select("source_file", "source_row", *PARTY_CELLS)
 
 
 CASE_VALUE_COLUMNS = ["court", "file_date", "appear_date", "appear_time", "non_pymnt_rent_flg",
@@ -120,8 +136,7 @@ def collapse_cases(df: DataFrame, key: str | list[str] = "case_number",
     """
     keys = [key] if isinstance(key, str) else list(key)
     values = values or CASE_VALUE_COLUMNS
-    order = order if order is not None else file_order_key()
-    rows = df.withColumn("_ord", order)
+    rows = in_file_order(df, file_places(df)).withColumnRenamed("place", "_ord") if order is None else df.withColumn("_ord", order)
     first = (rows.groupBy(*keys)
                  .agg(F.min_by(F.struct(*values), F.col("_ord")).alias("_v")))
     names = (rows.select(*keys, F.col("_ord"),

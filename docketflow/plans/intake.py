@@ -211,7 +211,7 @@ def daily_intake(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01",
     order = rep.newest_first()
     write_csv(rep.with_position(recent, order), f"{root}/recent_filings")
     write_csv(rep.with_position(older.select(*MASTER_REPORT_COLUMNS), order), f"{root}/older_filings")
-    write_csv(rep.docket_wide(rep.hearing_docket(master, as_of)), f"{root}/hearing_docket")
+    write_csv(rep.docket_wide(stored(rep.hearing_docket(master, as_of))), f"{root}/hearing_docket")
     return master
 
 
