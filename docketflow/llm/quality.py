@@ -126,7 +126,24 @@ def _around(shared):
                     total[word] += np.add.reduceat(near[WINDOW:WINDOW + len(at)][order], first, 0)
                     uses[word] += np.diff(np.append(first, len(at)))
         used = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used]), pa.array(list(total[used]), pa.list_(pa.float64()))], ["word", "uses", "total"])
+        # the entries are whole and mostly small, which compresses well
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used]), pa.array(list(total[used].astype(np.int64)), pa.list_(pa.int64()))],
+                                         ["word", "uses", "total"])
+
+    return run
+
+
+def _means(words: int):
+    """(word row, vector): the mean over all uses of each word that the task holds."""
+
+    def run(batches):
+        total, uses = np.zeros((words, SIZE)), np.zeros(words, np.int64)
+        for batch in batches:
+            word = batch.column(0).to_numpy()
+            np.add.at(uses, word, batch.column(1).to_numpy())
+            np.add.at(total, word, batch.column(2).flatten().to_numpy().reshape(-1, SIZE))
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used] / uses[used, None]), pa.list_(pa.float64()))], ["word", "vector"])
 
     return run
 
@@ -211,11 +228,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     words = (rows.select("text").mapInArrow(_texts_with, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= TEXTS).orderBy(F.desc("n"), "word").limit(WORDS))
     known = _SHAPES + [r.word for r in words.collect()]
-    around = rows.select("text").mapInArrow(_around(context.broadcast(known)), "word long, uses long, total array<double>")
-    around = around.select("word", "uses", F.posexplode("total").alias("i", "x")).groupBy("word", "i").agg(F.sum("x") / F.sum("uses"))
+    around = rows.select("text").mapInArrow(_around(context.broadcast(known)), "word long, uses long, total array<long>")
+    found = around.repartition("word").mapInArrow(_means(len(known)), "word long, vector array<double>").toArrow()
     vectors = np.zeros((len(known), SIZE), np.float32)
-    found = around.toArrow()
-    vectors[found[0].to_numpy(), found[1].to_numpy()] = found[2].to_numpy()
+    if len(found):
+        vectors[found["word"].to_numpy()] = np.stack(found["vector"].to_numpy())
     model = Model(known, vectors)
     seen = rows.mapInArrow(_pool(context.broadcast(model)), "pooled array<double>, label int, apart boolean").toArrow()
     if len(seen):
