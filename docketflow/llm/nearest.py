@@ -47,34 +47,46 @@ def _blocks(size: int):
     return run
 
 
+def _floor(low: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a number that at least ``k`` of its entries reach: the k-th of the greatest entries of its parts."""
+    parts = min(low.shape[1] // (2 * k), 32 * k)
+    if parts > k:
+        low = low[:, :low.shape[1] // parts * parts].reshape(len(low), -1, parts).max(1)
+    return np.partition(low, low.shape[1] - k, 1)[:, low.shape[1] - k]
+
+
 def search(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(query, vector) pairs that hold each query's ``k`` best vectors and all that tie with them."""
-    reach = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, vectors.shape[1])
-    kind = np.float64 if reach < 2 ** 52 else np.longdouble
-    q, size = queries.astype(kind), np.abs(vectors)
-    partial = np.zeros((len(q), len(vectors)), kind)
-    norm = np.sqrt((q * q).sum(1))
+    size = np.abs(vectors)
+    reach = float(np.abs(queries).max(initial=0)) * float(size.max(initial=0)) * max(1, vectors.shape[1])
+    # the narrowest type in which all sums are exact
+    kind = np.float32 if reach < 2 ** 23 else np.float64 if reach < 2 ** 52 else np.longdouble
+    q, whole = queries.astype(kind), vectors.astype(kind)
+    norm = np.sqrt((queries.astype(np.float64) ** 2).sum(1))
     active = np.arange(len(q))
+    partial = np.zeros((len(q), len(vectors)), kind)
     found = []
+    total = (vectors.astype(np.float64) ** 2).sum()
     level = 1 << max(0, int(size.max(initial=0)).bit_length() - 1)
     upper = None
     while len(active):
-        segment = (size >= level) & (size < upper) if upper else size >= level
+        left = np.where(size < level, vectors, 0).astype(np.float64) ** 2
+        if level > 1 and left.sum() > total / 256:  # too much is left to rule out vectors: take the next segment along
+            level >>= 1
+            continue
         last = level <= 1
-        if segment.any():
-            partial[active] += q[active] @ np.where(segment, vectors, 0).astype(kind).T
-        rest = np.where(size < level, vectors, 0).astype(kind)
-        slack = norm[active, None] * np.sqrt((rest * rest).sum(1)) * (1 + 1e-9) if not last else np.zeros((len(active), 1))
-        now = partial[active]
+        segment = np.where((size >= level) & (size < upper) if upper else size >= level, whole, 0)
+        now = partial[active] + q[active] @ segment.T if upper else q @ segment.T
+        slack = 0 if last else (norm[active, None] * (np.sqrt(left.sum(1)) * (1 + 1e-6)) + 4).astype(kind)
         if len(vectors) > k:
-            floor = np.partition(now - slack, len(vectors) - k, 1)[:, len(vectors) - k]
-            member = now + slack >= floor[:, None]
+            member = now + slack >= _floor(now - slack, k)[:, None]
         else:
             member = np.ones(now.shape, bool)
         done = member.sum(1) <= 8 * k if not last else np.ones(len(active), bool)
-        i, j = np.nonzero(member[done])
-        found.append(np.stack([active[done][i], j]))
+        i, j = np.nonzero(member & done[:, None])
+        found.append(np.stack([active[i], j]))
         active = active[~done]
+        partial[active] = now[~done]
         upper, level = level, level >> 1
     return tuple(np.concatenate(found, 1)) if found else (np.zeros(0, int),) * 2
 
@@ -116,7 +128,8 @@ def nearest(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
     ask = ask.repartition(max(1, -(-ask.count() // QUERIES)), "vec_id").mapInArrow(_blocks(QUERIES), block)
     ask = ask.select("dims", F.col("ids").alias("query_ids"), F.col("vals").alias("query_values"),
                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1).cast("long"))).alias("stripe"))
-    best = (ask.join(index, ["stripe", "dims"]).select("query_ids", "query_values", "ids", "vals")
+    # every query goes to every stripe, which Spark's size estimates leave out: by them it would broadcast the copies
+    best = (ask.join(index.hint("merge"), ["stripe", "dims"]).select("query_ids", "query_values", "ids", "vals")
             .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -41,3 +41,11 @@ def test_search_stops_early_and_keeps_the_best():
     for q in range(20):
         assert set(np.argsort(-score[q], kind="stable")[:3]) <= set(b[a == q])
     assert len(a) < 20 * 100
+
+
+def test_queries_sent_to_every_stripe_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 32)
+    df = spark.range(400).selectExpr("id as vec_id", "array(id % 7, id % 11) as values")
+    found = nearest.nearest(df, F.col("vec_id") % 5 == 0)
+    assert len(found.collect()) == 80 * 5
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
