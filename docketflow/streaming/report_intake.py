@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.operators.party import collapse_cases
+from docketflow.streaming.files import arriving_files
 
 VALUES = ["court", "file_date", "appear_date", "appear_time", "monetary_amount"]
 KEYS = ["source_file", "case_number"]
@@ -29,10 +30,9 @@ def _write(result_dir: str):
 
 
 def run(spark: SparkSession, source_dir: str, source_schema, checkpoint_dir: str, result_dir: str,
-        files_per_batch: int = 4) -> None:
+        files_per_batch: int | None = None) -> None:
     """Process every report file now in ``source_dir`` and stop."""
-    stream = (spark.readStream.schema(source_schema).option("maxFilesPerTrigger", files_per_batch)
-                   .parquet(source_dir))
+    stream = arriving_files(spark, source_dir, source_schema, files_per_batch)
     q = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
                .foreachBatch(_write(result_dir)).trigger(availableNow=True).start())
     q.awaitTermination()
