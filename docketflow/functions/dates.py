@@ -66,19 +66,11 @@ def normalize_time(col) -> Column:
     seconds).  Anything else, out-of-range fields, or surrounding spaces give NULL.
     """
     t = _c(col)
-    p12 = r"^(\d{1,2}):(\d{2}) (AM|PM)\z"
-    p24 = r"^(\d{1,2}):(\d{2}):(\d{2})\z"
-    h12 = F.regexp_extract(t, p12, 1).try_cast("int")
-    m12 = F.regexp_extract(t, p12, 2).try_cast("int")
-    ampm = F.regexp_extract(t, p12, 3)
-    hour12 = F.when(h12 == 12, F.lit(0)).otherwise(h12) + F.when(ampm == "PM", F.lit(12)).otherwise(F.lit(0))
-    h24 = F.regexp_extract(t, p24, 1).try_cast("int")
-    m24 = F.regexp_extract(t, p24, 2).try_cast("int")
-    s24 = F.regexp_extract(t, p24, 3).try_cast("int")
-    return (F.when(t.rlike(p12) & h12.between(1, 12) & (m12 <= 59),
-                   F.format_string("%02d:%02d:00", hour12, m12))
-             .when(t.rlike(p24) & (h24 <= 23) & (m24 <= 59) & (s24 <= 59),
-                   F.format_string("%02d:%02d:%02d", h24, m24, s24)))
+    hour = F.substring_index(t, ":", 1).try_cast("int") % 12 + F.when(t.endswith("PM"), 12).otherwise(0)
+    # the patterns hold the ranges, so the texts need no taking apart
+    return (F.when(t.rlike(r"^(0?[1-9]|1[0-2]):[0-5]\d (AM|PM)\z"),
+                   F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), F.substring(t, -5, 2), F.lit(":00")))
+             .when(t.rlike(r"^([01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"), F.lpad(t, 8, "0")))
 
 
 def half_hour_slot(col, unassigned: str = "Unassigned") -> Column:

@@ -94,7 +94,7 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame, per_r
         F.col("def_zip").alias("df_zip"), text.clean_phone("def_phone").alias("df_phone"),
         amount.alias("amount"), text.amount_filed(text.strip_commas("monetary_amount")).alias("amount_filed"))
     # the collapsed batch feeds several matching passes; compute it once
-    c = cut_lineage(c)
+    c = stored(c)
     dictionary_city = dictionary.filter(F.col("list_name") == "city").select("ordinal", "value")
     dictionary_state = dictionary.filter(F.col("list_name") == "state").select("ordinal", "value")
     c = matching.fuzzy_match(c, {"_df_city": ("df_city", DEF_CITY_LIMIT), "_pl_city": ("pl_city", PL_CITY_LIMIT)},
@@ -103,7 +103,7 @@ def clean_batch(rows: DataFrame, dictionary: DataFrame, points: DataFrame, per_r
     c = (c.withColumn("df_city", text.title_case("_df_city")).withColumn("pl_city", text.title_case("_pl_city"))
           .withColumn("df_state", F.col("_df_state")).withColumn("pl_state", F.col("_pl_state"))
           .drop("_df_city", "_pl_city", "_df_state", "_pl_state"))
-    c = cut_lineage(c)
+    c = stored(c)
     found = matching.geocode(c, points, "df_address", "df_zip")
     g = matching.gate_geocodes(found.withColumns({"found_lon": F.col("geo_lon"), "found_lat": F.col("geo_lat")}), MAP_MIN_SCORE)
     return (g.withColumn("plaintiff_name", F.col("pl_names")).withColumn("defendant_name", F.col("def_names"))
@@ -149,9 +149,9 @@ def merge_master(spark: SparkSession, data_dir: str) -> DataFrame:
     new version folder."""
     t = lambda n: read_table(spark, data_dir, n)
     batch = clean_batch(accepted_rows(t("party_rows"), t("report_ledger")), t("name_lists"), t("address_points"))
-    new_master = cut_lineage(merge_into_master(t("case_master"), batch, t("case_notes")))
-    write_parquet(new_master, new_output_dir(spark, "case_master"))
-    return new_master
+    new_master = merge_into_master(t("case_master"), batch, t("case_notes"))
+    path = write_parquet(new_master, new_output_dir(spark, "case_master"))
+    return spark.read.schema(new_master.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------

@@ -33,3 +33,8 @@ def test_review_queue_keeps_coordinates_and_grows_once(spark, odd_dir):
     assert [(r.lat, r.long) for r in queue.collect()] == [(33.0, -97.0)]
     stored = spark.createDataFrame([("E0", "1 Elm St", "Allen", "TX", "75002", None, None)], queue.schema)
     assert intake.extend_queue(batch, stored.union(queue)).count() == 2
+
+
+def test_merged_master_is_the_version_written(spark, small_dir):
+    found = intake.merge_master(spark, small_dir)
+    assert found.inputFiles() and all("/case_master/" in f for f in found.inputFiles())
